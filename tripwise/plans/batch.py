@@ -227,3 +227,59 @@ def explanation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.explain_recommendations(_t(spark, data_dir))
+
+
+# ---- data quality
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import quality
+    return quality.duplicate_keys(_t(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import quality
+    return quality.orphan_references(_t(spark, data_dir))
+
+
+def required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import quality
+    return quality.required_nulls(_t(spark, data_dir))
+
+
+def overlong_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import quality
+    return quality.overlong_text(_t(spark, data_dir))
+
+
+# ---- place feed
+def nearby_lodging(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.sources import places
+    return places.nearby_lodging(_t(spark, data_dir))
+
+
+# ---- model inputs
+def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import ml
+    return ml.training_set(_t(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import ml
+    from tripwise.operators.relational import pair_with_catalog
+    t = _t(spark, data_dir)
+    pairs = pair_with_catalog(t.user_ids(), t.destinations.select("destination_id"), t.catalog_is_small)
+    return ml.train_test_split(pairs)
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import ml
+    return ml.encode_features(_t(spark, data_dir))[0]
+
+
+def prediction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import ml
+    return ml.prediction_features(_t(spark, data_dir))
+
+
+def preference_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwise.operators import ml
+    return ml.preference_targets(_t(spark, data_dir))
