@@ -144,15 +144,15 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{job_dir(spark, 'interaction_stream_ingest', data_dir)}/run={new_run_id()}"
-    q = interactions.start_ingest(spark, f"{data_dir}/user_interactions.parquet", f"{root}/clean",
-                                  f"{root}/checkpoint")
+    q = interactions.start_ingest(spark, data_dir, f"{root}/clean", f"{root}/checkpoint",
+                                  file_glob="user_interactions.parquet")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/clean")
 
 
 def interaction_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{job_dir(spark, 'interaction_daily_counts_stream', data_dir)}/run={new_run_id()}"
-    q = interactions.start_daily_counts(spark, f"{data_dir}/user_interactions.parquet", f"{root}/state",
-                                        f"{root}/checkpoint")
+    q = interactions.start_daily_counts(spark, data_dir, f"{root}/state", f"{root}/checkpoint",
+                                        file_glob="user_interactions.parquet")
     q.awaitTermination()
     return interactions.daily_counts(spark, f"{root}/state")

@@ -43,22 +43,26 @@ def parse_interactions(df: DataFrame) -> DataFrame:
     return df.select(*cols, *detail_fields(F.col("interaction_details")))
 
 
-def read_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None,
+                file_glob: str | None = None) -> DataFrame:
+    """Interaction files of folder ``source`` as a stream (``file_glob`` picks the files)."""
     r = spark.readStream.schema(interaction_schema())
+    if file_glob:
+        r = r.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
     return r.parquet(source)
 
 
 def start_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                 available_now: bool = True):
+                 available_now: bool = True, file_glob: str | None = None):
     """Drop repeated deliveries across batches and restarts, parse details, append.
 
     Deduplication keeps every interaction_id seen in the state store, so a
     repeat is dropped however late it comes; the Parquet sink's commit log
     makes each batch land exactly once.
     """
-    stream = read_stream(spark, source).dropDuplicates(["interaction_id"])
+    stream = read_stream(spark, source, file_glob=file_glob).dropDuplicates(["interaction_id"])
     w = (parse_interactions(stream).writeStream.format("parquet").outputMode("append")
          .option("path", out_path).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -66,7 +70,7 @@ def start_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: st
 
 
 def start_daily_counts(spark: SparkSession, source: str, state_path: str, checkpoint: str,
-                       available_now: bool = True):
+                       available_now: bool = True, file_glob: str | None = None):
     """Keep per (day, entity_type, interaction_type, user) interaction counts up to date.
 
     Repeats are dropped per (interaction_id, timestamp) within a watermark
@@ -74,10 +78,13 @@ def start_daily_counts(spark: SparkSession, source: str, state_path: str, checkp
     stays bounded.  Each batch appends the groups it changed, tagged with
     its batch id; ``daily_counts`` reads the latest value of each group.
     """
-    stream = (read_stream(spark, source).withWatermark("timestamp", MAX_LATENESS)
-              .dropDuplicates(["interaction_id", "timestamp"]))
+    # Local wall-clock times read as UTC instants give the event time for the watermark.
+    stream = (read_stream(spark, source, file_glob=file_glob)
+              .withColumn("_event", F.to_utc_timestamp(F.col("timestamp").cast("timestamp"), "UTC"))
+              .withWatermark("_event", MAX_LATENESS)
+              .dropDuplicates(["interaction_id", "_event"]))
     counts = (stream.groupBy(F.to_date("timestamp").alias("day"), "entity_type", "interaction_type",
-                             "user_id", F.window("timestamp", "1 day").alias("_w"))
+                             "user_id", F.window("_event", "1 day").alias("_w"))
               .agg(F.count(F.lit(1)).alias("n")).drop("_w"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
