@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -19,7 +21,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def normalize(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
     out = df[cols].copy()
     for c in cols:
-        if out[c].dtype == object:
+        if out[c].dtype == object and out[c].map(lambda v: isinstance(v, decimal.Decimal)).any():
+            out[c] = out[c].map(lambda v: None if v is None else float(v)).astype(float)
+        elif out[c].dtype == object:
             out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
                                 else (str(list(v)) if isinstance(v, (list, np.ndarray)) else str(v)))
     return out.sort_values(cols, na_position="first").reset_index(drop=True)
