@@ -118,7 +118,7 @@ def recommend_popular(t: Tables, users: DataFrame | None = None, n: int = 10,
     cand = cand.join(u.select("user_id", "climates"), "user_id").withColumn(
         "climate_match", in_list(F.col("climate"), F.col("climates")))
     mx = F.max("raw").over(Window.partitionBy("user_id"))
-    scored = cand.withColumn("_max", mx).cache()
+    scored = cand.withColumn("_max", mx)
     ranked = scored.where(F.col("_max") > 0).withColumn("score", F.round(F.col("raw") / F.col("_max"), 6))
     best = top_n(ranked, "user_id", [F.desc("score"), F.asc("destination_id")], n)
 

@@ -16,8 +16,12 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tripwise", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  app_name: str = "tripwise", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``driver_memory`` matters only in local mode, where the driver runs the tasks.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -29,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
