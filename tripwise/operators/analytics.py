@@ -170,6 +170,10 @@ def destination_popularity(t: Tables) -> DataFrame:
     Each side is aggregated to one row per destination before the joins,
     so the fact tables never fan out.
     """
+    return t.memo("destination_popularity", lambda: _destination_popularity(t))
+
+
+def _destination_popularity(t: Tables) -> DataFrame:
     bookers = destination_bookers(t).groupBy("destination_id").agg(
         F.count(F.lit(1)).alias("booking_count"))
     return (t.destinations.select("destination_id")

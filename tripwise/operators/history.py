@@ -27,6 +27,10 @@ VISIT_MEANINGS = {
 # ---------------------------------------------------------------- preferences
 def current_preference_rows(t: Tables) -> DataFrame:
     """Each user's preference row with the largest preference_id (raw columns)."""
+    return t.memo("current_preference_rows", lambda: _current_preference_rows(t))
+
+
+def _current_preference_rows(t: Tables) -> DataFrame:
     p = t.user_preferences
     cols = [c for c in p.columns if c != "user_id"]
     return (p.where(F.col("user_id").isNotNull())
@@ -50,6 +54,10 @@ def user_taste(t: Tables) -> DataFrame:
 
     Users without a preference row get empty lists and NULL text.
     """
+    return t.memo("user_taste", lambda: _user_taste(t))
+
+
+def _user_taste(t: Tables) -> DataFrame:
     cur = current_preference_rows(t)
     taste = cur.select(
         "user_id",
@@ -170,7 +178,8 @@ def booking_destinations(t: Tables, status: str | None = None,
 def visited(t: Tables, meaning: str = "completed") -> DataFrame:
     """Distinct (user_id, destination_id) under one meaning of visited."""
     status, via = VISIT_MEANINGS[meaning]
-    return booking_destinations(t, status, via).select("user_id", "destination_id").distinct()
+    return t.memo(f"visited:{meaning}", lambda: booking_destinations(t, status, via)
+                  .select("user_id", "destination_id").distinct())
 
 
 def visited_destinations(t: Tables) -> DataFrame:
@@ -247,6 +256,10 @@ def visited_feedback(t: Tables) -> DataFrame:
     A missing side counts as one empty item, so rows multiply as the
     hybrid scorer reads them.
     """
+    return t.memo("visited_feedback", lambda: _visited_feedback(t))
+
+
+def _visited_feedback(t: Tables) -> DataFrame:
     v = visited(t, "any")
     rv = destination_reviews(t).join(v, ["user_id", "destination_id"], "left_semi")
     lk = destination_likes(t).join(v, ["user_id", "destination_id"], "left_semi") \

@@ -248,7 +248,7 @@ def recommend_collaborative(t: Tables, users: DataFrame | None = None, n: int =
     all_seen = nv.where(F.col("_nv") >= total).select("user_id")
     excl = stays.join(all_seen, "user_id", "left_anti")
 
-    nb = neighbors_by_shared_values(t, 30, users=targets)
+    nb = neighbors_by_shared_values(t, 30, users=users)
     aff = destination_affinity(t).select(F.col("user_id").alias("neighbor_id"), "destination_id",
                                          "affinity_weighted")
     raw = (nb.join(aff, "neighbor_id").groupBy("user_id", "destination_id")
@@ -309,7 +309,7 @@ def route_users(t: Tables, users: DataFrame | None = None, min_interactions: int
         "user_id", ((F.size("climates") > 0) | (F.size("activities") > 0)
                     | F.col("travel_style").isNotNull()).alias("has_preferences"))
     inter = t.interactions().groupBy("user_id").agg(F.count(F.lit(1)).alias("interaction_count"))
-    nbrs = neighbors_by_shared_values(t, 30, users=targets).select("user_id").distinct() \
+    nbrs = neighbors_by_shared_values(t, 30, users=users).select("user_id").distinct() \
         .withColumn("has_neighbors", F.lit(True))
     j = (targets.join(vis, "user_id", "left").join(taste, "user_id", "left")
          .join(inter, "user_id", "left").join(nbrs, "user_id", "left"))

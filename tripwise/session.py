@@ -66,6 +66,24 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and continue from there.
+
+    Used for intermediates that several later plans read (visits, current
+    preferences, neighbor lists, affinities): each is computed once, a lost
+    executor never forces recomputing its lineage, and later plans stay
+    short.  Without a checkpoint folder the frame is returned unchanged.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        path = spark.conf.get(WORK_DIR_CONF, None)
+        if not path:
+            return df
+        sc.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 

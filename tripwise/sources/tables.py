@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.schema import ALL_TABLES
-from tripwise.session import BROADCAST_ROW_LIMIT
+from tripwise.session import BROADCAST_ROW_LIMIT, materialize
 
 
 class Tables:
@@ -24,6 +24,7 @@ class Tables:
         self.data_dir = data_dir.rstrip("/") if data_dir else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._catalog_small: bool | None = None
+        self._memo: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -43,6 +44,16 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, None, merged)
 
+    def memo(self, key: str, build) -> DataFrame:
+        """A derived table computed once per bundle and checkpointed.
+
+        Jobs that read the same derived table through several branches get
+        one computation and one short lineage.
+        """
+        if key not in self._memo:
+            self._memo[key] = materialize(build())
+        return self._memo[key]
+
     # ---- cleaned views -------------------------------------------------
     def user_ids(self) -> DataFrame:
         """Every distinct user_id of users."""
@@ -54,7 +65,8 @@ class Tables:
 
     def interactions(self) -> DataFrame:
         """user_interactions with repeated deliveries of an interaction_id removed."""
-        return self["user_interactions"].dropDuplicates(["interaction_id"])
+        return self.memo("interactions",
+                         lambda: self["user_interactions"].dropDuplicates(["interaction_id"]))
 
     def catalog(self, *cols: str) -> DataFrame:
         """The destination catalog, marked for broadcast when its size is checked small."""
