@@ -32,10 +32,12 @@ def current_preference_rows(t: Tables) -> DataFrame:
 
 def _current_preference_rows(t: Tables) -> DataFrame:
     p = t.user_preferences
-    cols = [c for c in p.columns if c != "user_id"]
+    cols = ["preference_id"] + [c for c in p.columns if c not in ("user_id", "preference_id")]
+    # The largest struct leads with preference_id; other columns only break
+    # ties between repeated keys, so the pick never depends on row order.
     return (p.where(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(F.max_by(F.struct(*cols), F.col("preference_id")).alias("_p"))
+            .agg(F.max(F.struct(*cols)).alias("_p"))
             .select("user_id", "_p.*"))
 
 

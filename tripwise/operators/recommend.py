@@ -22,6 +22,7 @@ from tripwise.operators.history import (history_depth, user_taste, visited, visi
 from tripwise.operators.neighbors import neighbors_by_shared_values
 from tripwise.operators.relational import pair_with_catalog, top_n
 from tripwise.operators.scoring import dense_candidates, destination_affinity
+from tripwise.session import materialize
 from tripwise.sources.tables import Tables
 
 # Two scores closer than this (relative to the largest raw value) may round
@@ -118,7 +119,8 @@ def recommend_popular(t: Tables, users: DataFrame | None = None, n: int = 10,
     cand = cand.join(u.select("user_id", "climates"), "user_id").withColumn(
         "climate_match", in_list(F.col("climate"), F.col("climates")))
     mx = F.max("raw").over(Window.partitionBy("user_id"))
-    scored = cand.withColumn("_max", mx)
+    # Read by the ranked branch and the all-zero branch: computed once so both agree.
+    scored = materialize(cand.withColumn("_max", mx))
     ranked = scored.where(F.col("_max") > 0).withColumn("score", F.round(F.col("raw") / F.col("_max"), 6))
     best = top_n(ranked, "user_id", [F.desc("score"), F.asc("destination_id")], n)
 
@@ -185,7 +187,7 @@ def recommend_cold_start(t: Tables, users: DataFrame | None = None, n: int = 20,
                          seed: int = 42) -> DataFrame:
     """Popularity top n from the best-rated places the user has not stayed at."""
     targets = _targets(t, users)
-    rows = top_unvisited(t, targets, n, ("rating",))
+    rows = materialize(top_unvisited(t, targets, n, ("rating",)))
     w = Window.partitionBy("user_id")
     mb = F.max("booking_count").over(w)
     rows = rows.withColumn("b", F.when(mb > 0, F.col("booking_count") / mb).otherwise(F.col("booking_count")))
@@ -253,10 +255,12 @@ def recommend_collaborative(t: Tables, users: DataFrame | None = None, n: int =
                                          "affinity_weighted")
     raw = (nb.join(aff, "neighbor_id").groupBy("user_id", "destination_id")
            .agg(F.sum(F.col("shared") * F.col("affinity_weighted")).alias("raw")))
-    raw = raw.join(excl, ["user_id", "destination_id"], "left_anti").where(F.col("raw") > 0)
+    raw = (raw.join(targets, "user_id", "left_semi")
+           .join(excl, ["user_id", "destination_id"], "left_anti").where(F.col("raw") > 0))
     mx = F.max("raw").over(Window.partitionBy("user_id"))
     pos = raw.withColumn("score", F.round(F.col("raw") / mx, 6))
-    best = top_n(pos, "user_id", [F.desc("score"), F.asc("destination_id")], n)
+    # Read by the fill and fallback branches: computed once so all three agree.
+    best = materialize(top_n(pos, "user_id", [F.desc("score"), F.asc("destination_id")], n))
 
     # Fill with zero-score candidates, smallest ids first.
     got = best.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got"))

@@ -38,9 +38,9 @@ def earliest_points(t: Tables) -> DataFrame:
     """Each xid at the point of its earliest listing that has one."""
     p = t.places.distinct().where(F.col("point").isNotNull() & F.col("point.lat").isNotNull()
                                   & F.col("point.lon").isNotNull())
-    return p.groupBy("xid").agg(F.min_by(F.struct(F.col("point.lat").alias("lat"),
-                                                  F.col("point.lon").alias("lon")),
-                                         F.struct("fetched_at", "requested_kind")).alias("_p")) \
+    earliest = F.min(F.struct("fetched_at", "requested_kind", F.col("point.lat").alias("lat"),
+                              F.col("point.lon").alias("lon")))
+    return p.groupBy("xid").agg(earliest.alias("_p")) \
         .select("xid", F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
 
 
@@ -124,9 +124,9 @@ def lodging_to_hotels(t: Tables, radius_km: float = 10.0, cap: int = 3) -> DataF
 def places_to_destinations(t: Tables, seed: int = 42) -> DataFrame:
     """New destination rows from non-lodging listings with named, error-free details."""
     listings = t.places.distinct().where(~F.col("requested_kind").isin(*LODGING_KINDS))
-    first = listings.groupBy("xid").agg(F.min_by(
-        F.struct("requested_country", "requested_kind", "rate", "point"),
-        F.struct("fetched_at", "requested_kind")).alias("_l")).select("xid", "_l.*")
+    first = listings.groupBy("xid").agg(F.min(
+        F.struct("fetched_at", "requested_kind", "requested_country", "rate", "point")).alias("_l")) \
+        .select("xid", "_l.requested_country", "_l.requested_kind", "_l.rate", "_l.point")
     d = clean_details(t).where(F.length(F.coalesce("name", F.lit(""))) > 0)
     j = first.join(d.select("xid", "name", "kinds", "address", "wikipedia_extracts", "info", "preview"), "xid")
     lat = F.coalesce(F.col("point.lat"), F.lit(0.0))

@@ -1,7 +1,7 @@
 -- Users ranked by shared preference (type, value) pairs, every pair compared.
 WITH cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY preference_id DESC) rn
-                 FROM user_preferences) WHERE rn = 1),
+                 FROM user_preferences) WHERE rn = 1 AND user_id IN (SELECT user_id FROM users)),
 lists AS (
   SELECT user_id, travel_style, preferred_budget_category,
     CASE WHEN json_valid(preferred_climates) AND json_type(preferred_climates) = 'ARRAY'
