@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 
 import duckdb
@@ -23,6 +24,11 @@ def normalize(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
     for c in cols:
         if out[c].dtype == object and out[c].map(lambda v: isinstance(v, decimal.Decimal)).any():
             out[c] = out[c].map(lambda v: None if v is None else float(v)).astype(float)
+        elif out[c].dtype.kind == "M":
+            out[c] = out[c].map(lambda v: None if pd.isna(v) else
+                                (v.strftime("%Y-%m-%d") if v == v.normalize() else str(v)))
+        elif out[c].dtype == object and out[c].map(lambda v: isinstance(v, datetime.datetime)).any():
+            out[c] = out[c].map(lambda v: None if v is None else str(pd.Timestamp(v)))
         elif out[c].dtype == object:
             out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
                                 else (str(list(v)) if isinstance(v, (list, np.ndarray)) else str(v)))

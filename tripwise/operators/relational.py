@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.rand import unit_hash
+from tripwise.session import can_materialize, materialize
 
 
 def max_normalize(df: DataFrame, col: str, by: str | list[str], out: str | None = None) -> DataFrame:
@@ -41,9 +42,15 @@ def sequence_within(df: DataFrame, by: str, order: list[Column], out: str = "seq
     partitions (a small per-partition summary).
     """
     spark = df.sparkSession
+    if not can_materialize(spark):
+        # Without a checkpoint folder the sampled range bounds cannot be fixed
+        # once; a plain window gives the same numbers without the hot-key split.
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(by).orderBy(*order)).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, F.col(by), *order).sortWithinPartitions(F.col(by), *order)
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id())
+    # Range bounds come from sampling, so the partition ids are fixed once
+    # and both the numbering and the offsets read the same assignment.
+    with_pid = materialize(ordered.withColumn("_pid", F.spark_partition_id()))
     local = with_pid.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", by).orderBy(*order)))
     counts = with_pid.groupBy(by, "_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -66,16 +73,19 @@ def assign_ids(new: DataFrame, existing: DataFrame, id_col: str,
     task sees every row.
     """
     spark = new.sparkSession
+    base = existing.agg(F.max(id_col)).first()[0] or 0
+    if not can_materialize(spark):
+        return new.withColumn(id_col, (F.lit(base) + F.row_number().over(
+            Window.orderBy(*order))).cast("long"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (new.repartitionByRange(n, *[F.col(c) for c in order])
-               .sortWithinPartitions(*order)
-               .withColumn("_pid", F.spark_partition_id()))
+    ordered = materialize(new.repartitionByRange(n, *[F.col(c) for c in order])
+                          .sortWithinPartitions(*order)
+                          .withColumn("_pid", F.spark_partition_id()))
     local = ordered.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid").orderBy(*order)))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    base = existing.agg(F.max(id_col)).first()[0] or 0
     return (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))
