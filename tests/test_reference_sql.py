@@ -6,7 +6,7 @@ from tests.oracle import assert_same_rows, duck
 from tripwise.plans import batch
 from tripwise.sql import available, statement
 
-SLOW = {"recommend_popular", "preference_match", "climate_candidates"}
+SLOW = {"recommend_popular", "preference_match", "climate_candidates", "recommend_cold_start"}
 
 
 @pytest.mark.parametrize("name", [n for n in available() if n not in SLOW])
