@@ -6,7 +6,8 @@ from tests.oracle import assert_same_rows, duck
 from tripwise.plans import batch
 from tripwise.sql import available, statement
 
-SLOW = {"recommend_popular", "preference_match", "climate_candidates", "recommend_cold_start"}
+SLOW = {"recommend_popular", "preference_match", "climate_candidates", "recommend_cold_start", "item_similarity",
+        "collaborative_scores", "recommend_hybrid", "merge_neighbors"}
 
 
 @pytest.mark.parametrize("name", [n for n in available() if n not in SLOW])
@@ -14,3 +15,10 @@ def test_query_matches_reference_sql(spark, sf001, name):
     got = getattr(batch, name)(spark, sf001).toPandas()
     want = duck(sf001).execute(statement(name)).fetchdf()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(SLOW - {"recommend_popular"}))
+def test_large_query_matches_reference_sql_small_scale(spark, sf0001, name):
+    got = getattr(batch, name)(spark, sf0001).toPandas()
+    want = duck(sf0001).execute(statement(name)).fetchdf()
+    assert_same_rows(got, want)
