@@ -176,10 +176,25 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b)], dtype="int64")
 
 
+def _held(wanted):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            k = batch.column("node").to_numpy()
+            yield batch.filter(pa.array((wanted.value[(k & ((1 << FILTER_BITS) - 1)) >> 3] >> (k & 7).astype(np.uint8) & 1).astype(bool)))
+    return run
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b, na, nb) whose whole sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"))
+    pairs = saved(pairs.select("a", "b", "na", "nb"), "candidates")
+
+    def only(side: str) -> DataFrame:
+        # Sets that no pair needs are left out before they are shuffled.
+        bits = pairs.sparkSession.sparkContext.broadcast(_filter(pairs.select(F.col(side).alias("node"))))
+        return sets.mapInArrow(_held(bits), "node long, items binary")
+
+    both = (pairs.join(only("b").select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
+            .join(only("a").select(F.col("node").alias("a"), F.col("items").alias("x")), "a"))
     o = _overlap("x", "y")
     return (both.select("a", "b", "na", "nb", o.alias("o"))
             .where(f"100 * o >= {PERCENT} * (na + nb - o)").select("a", "b"))
@@ -251,7 +266,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = saved(rooted.join(open_tokens, "token"), "open")
     roots = rest.groupBy("token", "root").agg(F.min(F.expr("n")).alias("least"), F.max(F.expr("n - own")).alias("most"))
     across = (roots.alias("p").join(roots.alias("q"), "token").where("p.root < q.root")
-              .where(f"100 * p.most >= {PERCENT} * q.least and 100 * q.most >= {PERCENT} * p.least")
+              .where(f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.least + q.least)")
               .select("token", F.col("p.root").alias("ra"), F.col("q.root").alias("rb")))
     x = rest.alias("x").join(across, (F.col("x.token") == across["token"]) & (F.col("x.root") == across["ra"]))
     need = f"ceil({PERCENT} * (x.n + y.n) / {100 + PERCENT})"
