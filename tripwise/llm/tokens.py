@@ -28,7 +28,7 @@ from tripwise.llm.work import slices
 END = 0
 SHARD_TOKENS = 1 << 20
 SHARD_COLUMNS = "part int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, tokens binary"
-KNOWN_PIECES = 400_000  # pieces whose ids a task remembers; then it starts anew
+KNOWN_PIECES = 1_200_000  # pieces whose ids a task remembers; then it starts anew
 
 _PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
