@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripwise.llm import jaccard, tokens
+from tripwise.llm import decontaminate, fuzzy_hash, jaccard, language, licenses, mixing, ngram_model, passages, tokens, toxicity
 from tripwise.llm.work import documents
 from tripwise.session import new_run_id, work_dir
 
@@ -24,3 +25,53 @@ def token_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document in newly written token shards."""
     shards = tokens.write_shards(documents(spark, data_dir), tokenizer_file(), f"{work_dir(spark)}/llm/tokens-{new_run_id()}")
     return tokens.document_spans(shards)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document by a classifier trained on the folder's labels."""
+    docs = documents(spark, data_dir)
+    model = toxicity.train(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet"))
+    return toxicity.scored(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity_score").alias("score"), (F.col("toxicity_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds: doc_id, item_id, start, distance."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    found = decontaminate.with_leaks(documents(spark, data_dir).select("doc_id", "text"), benchmark)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix takes from every document."""
+    mix = mixing.mix(documents(spark, data_dir).select("doc_id", "text", "source"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuzzy fingerprint of every document, compared with an edited version and the next document."""
+    return fuzzy_hash.fingerprints(documents(spark, data_dir))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.license_labels(documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by its words."""
+    docs = documents(spark, data_dir)
+    found = language.with_language(docs.select("doc_id", "text"), language.train(docs))
+    return found.select("doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"),
+                        F.col("language.name").alias("lang_pred"), F.col("language.share").alias("score"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share, small edits included."""
+    return passages.shared_passages(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under the corpus's own counts."""
+    return ngram_model.scores(documents(spark, data_dir))

@@ -42,7 +42,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 class Words(NamedTuple):
     """The words of several texts: text number, byte range in ``data`` and hash of each,
-    and ``first``, the number of each text's first word (one entry more than texts)."""
+    ``first``, the number of each text's first word (one entry more than texts), and running
+    sums that give the hash of any byte range."""
 
     text: np.ndarray
     start: np.ndarray
@@ -50,6 +51,11 @@ class Words(NamedTuple):
     hash: np.ndarray
     first: np.ndarray
     data: np.ndarray
+    total: np.ndarray
+
+    def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from ``start`` up to ``end``, such as a word's ending."""
+        return mix((self.total[end] - self.total[start]) * _power(len(self.data) + 1)[1][start])
 
 
 def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +84,7 @@ def split(column: pa.Array) -> Words:
     np.cumsum(_BYTE[data] * up, out=total[1:])
     first = np.searchsorted(start, at)
     return Words(np.repeat(np.arange(len(column)), np.diff(first)), start, end,
-                 mix((total[end] - total[start]) * down[start]), first, data)
+                 mix((total[end] - total[start]) * down[start]), first, data, total)
 
 
 def ngram_hashes(h: np.ndarray, n: int) -> np.ndarray:
