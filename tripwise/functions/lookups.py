@@ -39,22 +39,6 @@ BUDGET_LEVEL = {"luxury": "high", "moderate": "medium", "budget": "low"}
 TRIP_BASE = {"luxury": 3000.0, "moderate": 1500.0, "budget": 800.0, "other": 1000.0}
 COST_FACTOR = {"high": 1.5, "medium": 1.2, "low": 1.0}
 
-# Climates and seasons by absolute latitude band: (upper bound, options).
-LATITUDE_CLIMATES = [
-    (15, ["Tropical"]),
-    (25, ["Tropical", "Desert", "Mediterranean"]),
-    (35, ["Mediterranean", "Desert", "Temperate"]),
-    (50, ["Temperate", "Continental", "Mediterranean"]),
-    (65, ["Continental", "Temperate"]),
-    (None, ["Arctic", "Continental"]),
-]
-LATITUDE_SEASONS = [
-    (15, ["Winter", "Year-round"]),
-    (35, ["Spring", "Fall", "Winter"]),
-    (60, ["Spring", "Summer", "Fall"]),
-    (None, ["Summer"]),
-]
-
 
 def climate_flag_columns(climate: Column) -> list[Column]:
     c = norm(climate)
@@ -118,32 +102,6 @@ def clamp(c: Column, lo: float, hi: float, default: float) -> Column:
     return F.least(F.lit(hi), F.greatest(F.lit(lo), v)).cast("double")
 
 
-def _band_pick(abs_lat: Column, bands, key: Column, seed: int, salt: str) -> Column:
-    from tripwise.functions.rand import unit_hash
-    u = unit_hash(seed, F.concat(F.lit(salt + ":"), key))
-    expr = None
-    for bound, options in bands:
-        arr = F.array(*[F.lit(o) for o in options])
-        idx = (F.floor(u * len(options)) + 1).cast("int")
-        pick = F.element_at(arr, idx)
-        if bound is None:
-            expr = expr.otherwise(pick) if expr is not None else pick
-        else:
-            expr = (expr.when(abs_lat < bound, pick) if expr is not None
-                    else F.when(abs_lat < bound, pick))
-    return expr
-
-
-def latitude_climate(lat: Column, key: Column, seed: int = 42) -> Column:
-    """A climate for a latitude, chosen by seeded hash among its band's options."""
-    return _band_pick(F.abs(lat), LATITUDE_CLIMATES, key, seed, "climate")
-
-
-def latitude_season(lat: Column, key: Column, seed: int = 42) -> Column:
-    """A best season for a latitude, chosen by seeded hash among its band's options."""
-    return _band_pick(F.abs(lat), LATITUDE_SEASONS, key, seed, "season")
-
-
 def valid_point(lat: Column, lon: Column) -> Column:
     """Coordinates that can be drawn: not NULL or NaN, within +-90 and +-180."""
     return (lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)

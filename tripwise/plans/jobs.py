@@ -143,16 +143,16 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = f"{job_dir(spark, 'interaction_stream_ingest', data_dir)}/run={new_run_id()}"
-    q = interactions.start_ingest(spark, data_dir, f"{root}/clean", f"{root}/checkpoint",
-                                  file_glob="user_interactions.parquet")
-    q.awaitTermination()
+    """Take in what arrived since the last run; the clean table and the progress stay in one place."""
+    root = job_dir(spark, "interaction_stream_ingest", data_dir)
+    source, name = interactions.table_stream(spark, f"{data_dir.rstrip('/')}/user_interactions.parquet")
+    interactions.start_ingest(spark, source, f"{root}/clean", f"{root}/checkpoint", file_glob=name).awaitTermination()
     return spark.read.parquet(f"{root}/clean")
 
 
 def interaction_daily_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = f"{job_dir(spark, 'interaction_daily_counts_stream', data_dir)}/run={new_run_id()}"
-    q = interactions.start_daily_counts(spark, data_dir, f"{root}/state", f"{root}/checkpoint",
-                                        file_glob="user_interactions.parquet")
-    q.awaitTermination()
+    """Bring the daily counts up to date with what arrived since the last run."""
+    root = job_dir(spark, "interaction_daily_counts_stream", data_dir)
+    source, name = interactions.table_stream(spark, f"{data_dir.rstrip('/')}/user_interactions.parquet")
+    interactions.start_daily_counts(spark, source, f"{root}/state", f"{root}/checkpoint", file_glob=name).awaitTermination()
     return interactions.daily_counts(spark, f"{root}/state")

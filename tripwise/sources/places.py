@@ -121,8 +121,25 @@ def lodging_to_hotels(t: Tables, radius_km: float = 10.0, cap: int = 3) -> DataF
                            "average_rating", "address", "latitude", "longitude", "image_url")
 
 
-def places_to_destinations(t: Tables, seed: int = 42) -> DataFrame:
-    """New destination rows from non-lodging listings with named, error-free details."""
+BAND_DEGREES = 10
+
+
+def _band(lat: Column) -> Column:
+    return F.floor(F.abs(lat) / BAND_DEGREES)
+
+
+def usual_seasons(destinations: DataFrame) -> DataFrame:
+    """The most frequent climate and best season among known places per latitude band."""
+    known = destinations.where(lookups.valid_point(F.col("latitude"), F.col("longitude")))
+    return known.groupBy(_band(F.col("latitude")).alias("band")).agg(
+        F.mode("climate_type", True).alias("climate_type"), F.mode("best_season_to_visit", True).alias("best_season_to_visit"))
+
+
+def places_to_destinations(t: Tables) -> DataFrame:
+    """New destination rows from non-lodging listings with named, error-free details.
+
+    Climate and season are those of most known places as far from the equator.
+    """
     listings = t.places.distinct().where(~F.col("requested_kind").isin(*LODGING_KINDS))
     first = listings.groupBy("xid").agg(F.min(
         F.struct("fetched_at", "requested_kind", "requested_country", "rate", "point")).alias("_l")) \
@@ -139,14 +156,14 @@ def places_to_destinations(t: Tables, seed: int = 42) -> DataFrame:
         lat.alias("latitude"), lon.alias("longitude"),
         F.least(F.lit(10.0), F.greatest(F.lit(1.0), F.lit(2.0) * F.coalesce("rate", F.lit(5.0)))).alias("popularity_score"),
         lookups.clamp(F.col("rate"), 3.0, 5.0, 4.0).alias("average_rating"),
-        lookups.latitude_climate(lat, F.col("xid"), seed).alias("climate_type"),
-        lookups.latitude_season(lat, F.col("xid"), seed).alias("best_season_to_visit"),
         F.coalesce(F.col("wikipedia_extracts.text"), F.col("info.descr"),
                    F.concat(F.lit("Beautiful destination in "), F.col("requested_country"), F.lit("."))
                    ).alias("description"),
         F.coalesce(F.when(F.length(F.coalesce("kinds", F.lit(""))) > 0, kinds_first),
                    F.col("requested_kind")).alias("place_type"),
         F.coalesce(F.col("preview.source"), F.lit("")).alias("image_url"))
+    # At most ten bands.
+    rows = rows.withColumn("band", _band(F.col("latitude"))).join(F.broadcast(usual_seasons(t.destinations)), "band", "left").drop("band")
     with_ids = assign_ids(rows, t.destinations, "destination_id", ["xid"])
     return with_ids.select("destination_id", "xid", "name", "country", "region", "city", "latitude",
                            "longitude", "popularity_score", "average_rating", "climate_type",
@@ -157,17 +174,14 @@ CITY_PAYLOAD_SCHEMA = ("data array<struct<id:bigint, name:string, country:string
                        "latitude:double, longitude:double, population:bigint>>")
 
 
-def cities_to_destinations(payloads: DataFrame, t: Tables, limit: int = 1000) -> DataFrame:
+def cities_to_destinations(payloads: DataFrame, t: Tables) -> DataFrame:
     """Flatten city-search payloads (a ``body`` JSON text column) into destination rows.
 
     Each record of ``data[]`` becomes a destination with defaults: region
     'Unknown', city = the name, coordinates 0, description from the
-    country; invented scores stay NULL.  At most ``limit`` records per
-    payload are taken, in payload order.
+    country; invented scores stay NULL.
     """
-    parsed = payloads.select(F.monotonically_increasing_id().alias("_payload"),
-                             F.from_json("body", CITY_PAYLOAD_SCHEMA).alias("p"))
-    rec = parsed.select("_payload", F.posexplode("p.data").alias("_pos", "c")).where(F.col("_pos") < limit)
+    rec = payloads.select(F.from_json("body", CITY_PAYLOAD_SCHEMA).alias("p")).select(F.explode("p.data").alias("c"))
     rows = rec.select(
         F.coalesce(F.col("c.name"), F.lit("Unknown")).alias("name"),
         F.coalesce(F.col("c.country"), F.lit("Unknown")).alias("country"),

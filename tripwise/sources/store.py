@@ -1,18 +1,22 @@
 """Writing result tables so readers never see a half-written result.
 
-Each run writes a new version folder; a small pointer naming the latest
-complete version is replaced only after every table of the run is written.
+Each run writes a new version folder; a small pointer naming it is added only
+after every table of the run is written, and readers follow the newest pointer.
 Versions are never modified in place, so a rerun after a stop just writes
 a fresh version.
 """
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.session import new_run_id
 
-POINTER = "_current"
+POINTER = "published"
+POINTER_SCHEMA = "published bigint, version string"
 
 
 def write_version(tables: dict[str, DataFrame], root: str, version: str | None = None) -> str:
@@ -28,14 +32,24 @@ def write_version(tables: dict[str, DataFrame], root: str, version: str | None =
 
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
-        .write.mode("overwrite").json(f"{root.rstrip('/')}/{POINTER}")
+    """Add a pointer to the version; earlier pointers stay, so a stop here hides nothing."""
+    now = time.time_ns()
+    spark.createDataFrame([(now, version)], POINTER_SCHEMA).coalesce(1) \
+        .write.json(f"{root.rstrip('/')}/{POINTER}/at={now}-{version}")
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored under the path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     try:
-        row = spark.read.json(f"{root.rstrip('/')}/{POINTER}").first()
-    except Exception:
+        row = (spark.read.schema(POINTER_SCHEMA).json(f"{root.rstrip('/')}/{POINTER}/*")
+               .where("version is not null").orderBy("published", "version", ascending=False).first())
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
     return row["version"] if row else None
 

@@ -14,12 +14,10 @@ from pyspark.sql.types import StructType
 from tripwise.schema import DDL
 
 
-
 def interaction_schema() -> StructType:
     return StructType.fromDDL(DDL["user_interactions"])
 
-# Interactions arrive at most this far behind their neighbours.
-MAX_LATENESS = "31 days"
+
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -43,6 +41,15 @@ def parse_interactions(df: DataFrame) -> DataFrame:
     return df.select(*cols, *detail_fields(F.col("interaction_details")))
 
 
+def table_stream(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream the table at ``path``: a folder of part files, or one file."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(where).isDirectory():
+        return path, None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder, name
+
+
 def read_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None,
                 file_glob: str | None = None) -> DataFrame:
     """Interaction files of folder ``source`` as a stream (``file_glob`` picks the files)."""
@@ -71,36 +78,28 @@ def start_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: st
 
 def start_daily_counts(spark: SparkSession, source: str, state_path: str, checkpoint: str,
                        available_now: bool = True, file_glob: str | None = None):
-    """Keep per (day, entity_type, interaction_type, user) interaction counts up to date.
+    """Keep interaction counts per (day, entity_type, interaction_type, user) up to date.
 
-    Repeats are dropped per (interaction_id, timestamp) within a watermark
-    longer than the largest lateness, so no late row is lost while state
-    stays bounded.  Each batch appends the groups it changed, tagged with
-    its batch id; ``daily_counts`` reads the latest value of each group.
+    Every interaction_id counts once and however late it comes. Each batch
+    writes the rows it adds under its own number, so a batch that is
+    repeated after a stop replaces itself; ``daily_counts`` sums them.
     """
-    # Local wall-clock times read as UTC instants give the event time for the watermark.
-    stream = (read_stream(spark, source, file_glob=file_glob)
-              .withColumn("_event", F.to_utc_timestamp(F.col("timestamp").cast("timestamp"), "UTC"))
-              .withWatermark("_event", MAX_LATENESS)
-              .dropDuplicates(["interaction_id", "_event"]))
-    counts = (stream.groupBy(F.to_date("timestamp").alias("day"), "entity_type", "interaction_type",
-                             "user_id", F.window("_event", "1 day").alias("_w"))
-              .agg(F.count(F.lit(1)).alias("n")).drop("_w"))
+    stream = read_stream(spark, source, file_glob=file_glob).dropDuplicates(["interaction_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(state_path)
+        (batch.groupBy(F.to_date("timestamp").alias("day"), "entity_type", "interaction_type", "user_id")
+         .agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"))
 
-    w = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+    w = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
         .foreachBatch(write_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def daily_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current counts per day, entity_type and interaction_type from the appended groups."""
+    """Current counts per day, entity_type and interaction_type from all batches."""
     s = spark.read.parquet(state_path)
-    latest = s.groupBy("day", "entity_type", "interaction_type", "user_id").agg(
-        F.max_by("n", "batch_id").alias("n"))
+    latest = s.groupBy("day", "entity_type", "interaction_type", "user_id").agg(F.sum("n").alias("n"))
     return latest.groupBy("day", "entity_type", "interaction_type").agg(
         F.sum("n").cast("long").alias("interactions"), F.count(F.lit(1)).alias("users"))
 
