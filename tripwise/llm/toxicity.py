@@ -51,7 +51,7 @@ _known: dict[str, tuple[int, ...]] = {}
 
 def _slots(word: str) -> tuple[int, ...]:
     if word not in _known:
-        if len(_known) > 300_000:
+        if len(_known) > 50_000:
             _known.clear()
         parts = [f"={word}", *(word[:n] for n in STEMS if len(word) >= n)]
         _known[word] = tuple(zlib.crc32(p.encode()) >> (32 - FEATURE_BITS) for p in parts)
@@ -60,7 +60,7 @@ def _slots(word: str) -> tuple[int, ...]:
 
 def features(words: set[str]) -> np.ndarray:
     """Distinct slots of the words and their beginnings."""
-    return np.array(sorted({s for w in words for s in _slots(w)}), np.int64)
+    return np.array(sorted({s for w in words for s in _slots(w)}), np.int32)
 
 
 def fit(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: int = 0) -> tuple[np.ndarray, float]:
@@ -69,9 +69,12 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: int = 0) ->
     Only slots whose rate differs between the classes in the rows take part, which leaves
     the many words that occur once or everywhere without weight.
     """
-    sets = [words_of(t) for t in texts]
-    rows = [features(s) for s in sets]
-    other = [None if (s := swapped(w)) is None else features(s) for w in sets]
+    rows, other = [], []
+    for text in texts:
+        found = words_of(text)
+        rows.append(features(found))
+        other.append(None if (changed := swapped(found)) is None else features(changed))
+    _known.clear()
     toxic = np.asarray(toxic, float)
     size, n1 = 1 << FEATURE_BITS, max(1.0, toxic.sum())
     n0 = max(1.0, len(toxic) - toxic.sum())
