@@ -41,8 +41,3 @@ def value_set(c: Column | str) -> Column:
 def in_list(value: Column, items: Column) -> Column:
     """1 when ``value`` is among ``items``, else 0; a NULL value never matches."""
     return F.coalesce(F.array_contains(items, value), F.lit(False)).cast("int")
-
-
-def nonblank(c: Column) -> Column:
-    """NULL for NULL or blank text, otherwise the text."""
-    return F.when(F.length(F.trim(c)) > 0, c)

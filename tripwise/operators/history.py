@@ -130,9 +130,8 @@ def user_activity(t: Tables) -> DataFrame:
     The numbering is split over many tasks even for the heavy agency
     account, which holds a large share of all interactions.
     """
-    i = t.interactions().select(
-        "user_id", "interaction_id", "timestamp", "interaction_type", "entity_type",
-        "entity_id", "interaction_details")
+    i = t.interactions("user_id", "timestamp", "interaction_type", "entity_type", "entity_id",
+                       "interaction_details")
     seq = sequence_within(i, "user_id", [F.desc("timestamp"), F.desc("interaction_id")])
     return seq.select("user_id", "seq", "interaction_id", "timestamp", "interaction_type",
                       "entity_type", "entity_id", "interaction_details")
@@ -208,13 +207,18 @@ def positive_feedback(t: Tables) -> DataFrame:
     r = t.reviews.where(F.col("rating") >= 4).select(
         F.lit("review").alias("source"), F.col("review_id").alias("source_id"), "user_id",
         "entity_type", "entity_id", "rating")
-    i = t.interactions().where(
-        (F.col("entity_type") == "destination") & F.col("interaction_type").isin("view", "save")
-    ).select(F.lit("interaction").alias("source"), F.col("interaction_id").alias("source_id"),
-             "user_id", "entity_type", "entity_id", F.lit(None).cast("int").alias("rating"))
+    i = destination_views(t).select(
+        F.lit("interaction").alias("source"), F.col("interaction_id").alias("source_id"),
+        "user_id", "entity_type", "entity_id", F.lit(None).cast("int").alias("rating"))
     return r.unionByName(i)
 
 
+def destination_views(t: Tables) -> DataFrame:
+    """Distinct 'view' and 'save' interactions on destinations."""
+    return t.interactions("user_id", "entity_type", "entity_id", where=(
+        (F.col("entity_type") == "destination") & F.col("interaction_type").isin("view", "save")))
+
+
 def review_destinations(t: Tables, min_rating: int = 4) -> DataFrame:
     """Positive reviews resolved to the destination of the reviewed hotel or tour."""
     r = t.reviews.where(F.col("rating") >= min_rating).select(
@@ -230,7 +234,8 @@ def review_destinations(t: Tables, min_rating: int = 4) -> DataFrame:
 
 
 def destination_interactions(t: Tables) -> DataFrame:
-    i = t.interactions().where(F.col("entity_type") == "destination").select(
+    i = t.interactions("user_id", "interaction_type", "timestamp", "entity_id",
+                       where=F.col("entity_type") == "destination").select(
         "interaction_id", "user_id", "interaction_type", "timestamp",
         F.col("entity_id").alias("destination_id"))
     d = t.catalog("destination_id", "name", "country", "region", "climate_type")
@@ -247,9 +252,8 @@ def destination_reviews(t: Tables) -> DataFrame:
 
 def destination_likes(t: Tables) -> DataFrame:
     """Distinct 'like' interactions on destinations: (user_id, destination_id)."""
-    return t.interactions().where(
-        (F.col("entity_type") == "destination") & (F.col("interaction_type") == "like")
-    ).select("user_id", F.col("entity_id").alias("destination_id"))
+    return t.interactions("user_id", "entity_id", where=(
+        (F.col("entity_type") == "destination") & (F.col("interaction_type") == "like"))).select("user_id", F.col("entity_id").alias("destination_id"))
 
 
 def visited_feedback(t: Tables) -> DataFrame:
@@ -303,9 +307,7 @@ def positive_signals(t: Tables) -> DataFrame:
                         (F.col("_tn") * F.greatest(F.col("_s"), F.lit(1))).alias("_w")))
     rev = review_destinations(t).where(F.col("destination_id").isNotNull()).select(
         "user_id", "destination_id", F.lit("review").alias("source"))
-    inter = t.interactions().where(
-        (F.col("entity_type") == "destination") & F.col("interaction_type").isin("view", "save")
-    ).select("user_id", F.col("entity_id").alias("destination_id"), F.lit("interaction").alias("source"))
+    inter = destination_views(t).select("user_id", F.col("entity_id").alias("destination_id"), F.lit("interaction").alias("source"))
 
     def expand(df: DataFrame, source: str) -> DataFrame:
         return (df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_w"))))
@@ -334,9 +336,7 @@ def signal_counts(t: Tables) -> DataFrame:
     tour_sig = tours.join(mult, "booking_id").select(
         "user_id", "destination_id", (F.col("_tn") * F.greatest(F.col("_s"), F.lit(1))).alias("_w"))
     rev = review_destinations(t).select("user_id", "destination_id", F.lit(1).alias("_w"))
-    inter = t.interactions().where(
-        (F.col("entity_type") == "destination") & F.col("interaction_type").isin("view", "save")
-    ).select("user_id", F.col("entity_id").alias("destination_id"), F.lit(1).alias("_w"))
+    inter = destination_views(t).select("user_id", F.col("entity_id").alias("destination_id"), F.lit(1).alias("_w"))
     allsig = hotel_sig.unionByName(tour_sig).unionByName(rev).unionByName(inter)
     return (allsig.where(F.col("destination_id").isNotNull())
             .groupBy("user_id", "destination_id")

@@ -19,7 +19,7 @@ from tripwise.functions.prefs import in_list, norm
 from tripwise.functions.rand import uniform
 from tripwise.operators.analytics import destination_popularity
 from tripwise.operators.history import (history_depth, user_taste, visited, visited_feedback)
-from tripwise.operators.neighbors import neighbors_by_shared_values
+from tripwise.operators.neighbors import neighbors_by_shared_values, preference_value_items
 from tripwise.operators.relational import pair_with_catalog, top_n
 from tripwise.operators.scoring import dense_candidates, destination_affinity
 from tripwise.session import materialize
@@ -312,8 +312,11 @@ def route_users(t: Tables, users: DataFrame | None = None, min_interactions: int
     taste = user_taste(t).select(
         "user_id", ((F.size("climates") > 0) | (F.size("activities") > 0)
                     | F.col("travel_style").isNotNull()).alias("has_preferences"))
-    inter = t.interactions().groupBy("user_id").agg(F.count(F.lit(1)).alias("interaction_count"))
-    nbrs = neighbors_by_shared_values(t, 30, users=users).select("user_id").distinct() \
+    inter = t.interactions("user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("interaction_count"))
+    # A user has a neighbor as soon as someone else holds one of its values.
+    values = preference_value_items(t)
+    common = values.groupBy("item").agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") > 1)
+    nbrs = values.join(common, "item", "left_semi").select("user_id").distinct() \
         .withColumn("has_neighbors", F.lit(True))
     j = (targets.join(vis, "user_id", "left").join(taste, "user_id", "left")
          .join(inter, "user_id", "left").join(nbrs, "user_id", "left"))

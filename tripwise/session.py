@@ -1,12 +1,11 @@
 """Session helpers: building a session, locating the shared work folder and
-guarding broadcasts by a checked size."""
+materializing what several plans read."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
@@ -91,15 +90,3 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only after counting it.
-
-    Returns the frame and whether it was marked.  Larger frames are returned
-    unchanged so that the join falls back to a shuffle join.
-    """
-    n = df.count()
-    if n <= limit:
-        return F.broadcast(df), True
-    return df, False

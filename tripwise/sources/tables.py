@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.schema import ALL_TABLES
@@ -63,10 +63,18 @@ class Tables:
         """users with reloaded identical rows removed (one row per user_id)."""
         return self["users"].dropDuplicates(["user_id"])
 
-    def interactions(self) -> DataFrame:
-        """user_interactions with repeated deliveries of an interaction_id removed."""
-        return self.memo("interactions",
-                         lambda: self["user_interactions"].dropDuplicates(["interaction_id"]))
+    def interactions(self, *cols: str, where: Column | None = None) -> DataFrame:
+        """user_interactions with repeated deliveries of an interaction_id removed.
+
+        Repeats are identical, so ``where`` and the choice of ``cols`` (interaction_id
+        always stays) apply before they are removed, and reach the Parquet scan.
+        """
+        df = self["user_interactions"]
+        if where is not None:
+            df = df.where(where)
+        if cols:
+            df = df.select("interaction_id", *[c for c in cols if c != "interaction_id"])
+        return df.dropDuplicates(["interaction_id"])
 
     def catalog(self, *cols: str) -> DataFrame:
         """The destination catalog, marked for broadcast when its size is checked small."""
@@ -82,7 +90,3 @@ class Tables:
         if self._catalog_small is None:
             self.catalog()
         return bool(self._catalog_small)
-
-
-def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
