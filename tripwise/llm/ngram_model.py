@@ -25,7 +25,7 @@ from tripwise.llm import words
 from tripwise.llm.work import saved, slices
 
 BACKOFF = 0.4
-BLOCK_BYTES = 32_000_000  # text of a block; a longer text is a block of its own
+BLOCK_BYTES = 10_000_000  # text of a block; a longer text is a block of its own
 PART_BYTES = 1_000_000    # text for each part of the count tables, whose number grows with the corpus
 
 
