@@ -106,14 +106,20 @@ def _totals(table: pa.Table) -> pa.Table:
     at = _starts(grams[order])
     total = np.empty(len(grams), np.int64)
     total[order] = np.repeat(np.add.reduceat(counts[order].astype(np.int64), at), np.diff(np.append(at, len(grams))))
-    sizes = pc.binary_length(table.column("grams")).to_numpy() // 8
-    return pa.table({"part": table.column("part"), "block": table.column("block"), "totals": _binary(total, np.cumsum(sizes) - sizes)})
+    sizes = pc.binary_length(table.column("grams")).to_numpy()
+    ends, data = np.cumsum(sizes), total.tobytes()
+    # Most totals are small numbers, which compress to about a byte each.
+    packed = [pa.compress(data[end - size:end], "zstd", asbytes=True) for end, size in zip(ends.tolist(), sizes.tolist())]
+    return pa.table({"part": table.column("part"), "block": table.column("block"), "size": pa.array(sizes, pa.int32()),
+                     "totals": pa.array(packed, pa.binary())})
 
 
 def _sums(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Per document of a block: words, summed logarithms, and words that fell back on their own share."""
     doc_id, text, word, pair, first = _words(blocks.column("rows")[0].as_buffer())
-    total = _numbers(answers.sort_by("part").column("totals"), np.int64)
+    answers = answers.sort_by("part")
+    total = np.frombuffer(b"".join(pa.decompress(data, size, "zstd", asbytes=True) for data, size in zip(
+        answers.column("totals").to_pylist(), answers.column("size").to_pylist())), np.int64)
     grams, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
     one, two = at[:len(word)], at[len(word):]
     # Each distinct pair of a text is scored at one of its places.
@@ -141,7 +147,7 @@ def scores(docs: DataFrame) -> DataFrame:
     blocks = saved(docs.mapInArrow(_blocks, "block long, size long, rows binary"), "blocks")
     bits = max(1, int((blocks.agg(F.sum("size")).first()[0] or 0) // PART_BYTES).bit_length())
     entries = blocks.select("block", "rows").mapInArrow(_entries(bits), "part int, block long, grams binary, counts binary")
-    answers = entries.groupBy("part").applyInArrow(_totals, "part int, block long, totals binary")
+    answers = entries.groupBy("part").applyInArrow(_totals, "part int, block long, size int, totals binary")
     sums = saved(blocks.select("block", "rows").groupBy("block").cogroup(answers.groupBy("block"))
                  .applyInArrow(_sums, "doc_id long, n_words long, total double, fallen long"), "sums")
     size = sums.agg(F.sum("n_words")).first()[0] or 1
