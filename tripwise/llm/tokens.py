@@ -30,15 +30,18 @@ SHARD_TOKENS = 1 << 20
 SHARD_COLUMNS = "part int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, tokens binary"
 KNOWN_PIECES = 1_200_000  # pieces whose ids a task remembers; then it starts anew
 
-_PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
+# Letters before an ASCII sign or digit other than an apostrophe are a piece of their own, so
+# that "word," and "word" are learned once; anything else runs from white space to white space.
+_PIECE = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]++(?![^\s\x00-\x26\x28-\x40\x5B-\x60\x7B-\x7F])"
+                    r"| ?\S+|\s+(?!\S)|\s")
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 
 
 class Encoder:
-    """Encodes texts with a tokenizer, each distinct piece between white space only once.
+    """Encodes texts with a tokenizer, each distinct piece only once.
 
-    Byte-level tokenizers never merge across the start of white space, so a text's ids are
-    its pieces' ids in a row. Any other tokenizer, and texts that hold a special token,
+    Byte-level tokenizers never merge across the start of white space or the end of a run of
+    letters, so a text's ids are its pieces' ids in a row. Any other tokenizer, and texts that hold a special token,
     are encoded whole.
     """
 
@@ -56,11 +59,11 @@ class Encoder:
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
 
     def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces together, a line each: an end of line is always a token of its own."""
-        lines = [p for p in pieces if "\n" not in p] if len(self.line_end) == 1 else []
+        lines = [p for p in pieces if not p.isspace()] if len(self.line_end) == 1 else []
         for p in set(pieces).difference(lines):
             self.known[p] = np.array(self._whole(p), "<u4").tobytes()
         for k in range(0, len(lines), 1000):

@@ -26,8 +26,9 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         n, width = len(ids), -(-max(len(ids), 1) // BLOCK) * BLOCK // 8
         planes = np.zeros((bits, width), np.uint8)
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for k in range(bits):
-            one = (ids >> (bits - 1 - k)) & 1 == 1
+            one = (ids & ids.dtype.type(1 << (bits - 1 - k))).astype(bool)
             packed = np.packbits(one, bitorder="little")
             planes[k, :len(packed)] = packed
             ids = np.concatenate([ids[~one], ids[one]])
@@ -110,11 +111,11 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if self.levels <= 16 else np.uint32)
         for k in reversed(range(self.levels)):
             one = np.unpackbits(self.planes[k], count=self.n, bitorder="little").view(bool)
+            out[self.zeros[k]:] |= out.dtype.type(1 << (self.levels - 1 - k))
             above = np.empty_like(out)
             above[~one], above[one] = out[:self.zeros[k]], out[self.zeros[k]:]
-            above[one] |= np.uint32(1 << (self.levels - 1 - k))
             out = above
-        return out
+        return out.astype(np.uint32)
