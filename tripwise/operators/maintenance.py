@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwise.schema import ACTIVITY_TABLES, OPERATIONAL_TABLES
+from tripwise.sources import store
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -98,3 +99,44 @@ def apply_changes(current: DataFrame, changes: DataFrame, key: str = "destinatio
         F.aggregate(F.col("_ops"), init, step))
     out = j.select(final.alias("_s")).where(F.col("_s.exists")).select("_s.row.*")
     return out.select(*cols)
+
+
+#: Tables that hold users' data: by their user_id, and by the booking a line belongs to.
+OWNED_TABLES = ("users", "user_preferences", "bookings", "reviews", "user_interactions")
+BOOKING_LINES = ("hotel_bookings", "tour_bookings")
+
+
+def without_users(df: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """``df`` without the rows of the given users; rows with a NULL user_id stay."""
+    return df.join(user_ids, "user_id", "left_anti").select(df.columns)
+
+
+def erase_users(tables: dict[str, DataFrame], requests: DataFrame, root: str,
+                results: dict[str, list[str]] | None = None) -> DataFrame:
+    """Erase the requested users (column user_id) from all seven tables that hold their data.
+
+    The tables are published together as a new version of the store ``root``, so a run that
+    stops halfway changes nothing and can simply be repeated. ``results`` names stored
+    recommendation tables (store folder: table names); each store gets a new version without
+    these users too. Repeated, NULL and unknown ids erase nothing more. Returns table_name,
+    rows_before, rows_erased and rows_left.
+
+    Earlier versions stay on disk until the store's owner removes them; an erasure is
+    complete only when they are gone.
+    """
+    spark = requests.sparkSession
+    asked = requests.select("user_id").where("user_id is not null").distinct()
+    gone = tables["bookings"].join(asked, "user_id", "left_semi").select("booking_id").distinct()
+    left = {n: without_users(tables[n], asked) for n in OWNED_TABLES}
+    left |= {n: tables[n].join(gone, "booking_id", "left_anti").select(tables[n].columns) for n in BOOKING_LINES}
+    store.write_version(left, root)
+    for folder, names in (results or {}).items():
+        if store.current_version(spark, folder) is not None:
+            store.write_version({n: without_users(store.read_current(spark, folder, n), asked) for n in names}, folder)
+
+    def rows(df: DataFrame, name: str, column: str) -> DataFrame:
+        return df.agg(F.count("*").alias(column)).select(F.lit(name).alias("table_name"), column)
+
+    counts = [rows(tables[n], n, "rows_before").join(rows(store.read_current(spark, root, n), n, "rows_left"), "table_name") for n in left]
+    return reduce(lambda a, b: a.unionByName(b), counts).select(
+        "table_name", "rows_before", (F.col("rows_before") - F.col("rows_left")).alias("rows_erased"), "rows_left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.operators import analytics, history, neighbors, recommend, scoring
+from tripwise.operators import analytics, history, insights, neighbors, recommend, scoring
 from tripwise.sources.tables import Tables
 
 
@@ -283,3 +283,15 @@ def prediction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def preference_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripwise.operators import ml
     return ml.preference_targets(_t(spark, data_dir))
+
+
+def hotel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.hotel_performance(_t(spark, data_dir))
+
+
+def booking_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.booking_attribution(_t(spark, data_dir))
+
+
+def similar_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.similar_destinations(_t(spark, data_dir))
