@@ -44,6 +44,18 @@ def test_chain_of_links_is_one_component(spark):
     assert got == _brute(rows) and len({r[2] for r in got[:40]}) < 10
 
 
+def test_text_within_a_longer_one_is_linked(spark):
+    texts = []
+    for k in range(12):
+        b = prose(104, 300 + k, 10**6)
+        texts += [b, b + " " + prose(10 + k, 400 + k, 10**6)]
+        b = prose(104, 500 + k, 10**6)
+        texts += [b, prose(10 + k, 600 + k, 10**6) + " " + b]
+    rows = list(enumerate(texts))
+    got = sorted(tuple(r) for r in jaccard.near_duplicates(documents(spark, rows)).collect())
+    assert got == _brute(rows) and len({r[2] for r in got}) == 24
+
+
 def test_empty_null_and_repeated_rows(spark):
     assert jaccard.near_duplicates(documents(spark, [])).collect() == []
     text = prose(20, 1)

@@ -184,9 +184,12 @@ def _held(wanted):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b, na, nb) whose whole sets reach the similarity."""
     pairs = saved(pairs.select("a", "b", "na", "nb"), "candidates")
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    wanted = pairs.sparkSession.sparkContext.broadcast(_filter(ends))
+    sets = saved(docs.mapInArrow(_set_rows(wanted), "node long, items binary").dropDuplicates(["node"]), "sets")
 
     def only(side: str) -> DataFrame:
         # Sets that no pair needs are left out before they are shuffled.
@@ -203,13 +206,12 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _possible(pairs: DataFrame) -> DataFrame:
     """Pairs whose shared prefix shingles allow the similarity.
 
-    ``prefix`` and ``own`` of either side: indexed shingles, and those no other document
-    has. A shared shingle beyond one prefix lies in that set's remainder, and an own
-    shingle is never shared.
+    Of the two prefixes, all that the sets share up to the end of the one that ends first
+    is in both. Further shared shingles lie in the remainder of that set. A shingle that
+    only one prefix holds may still be in the other set's remainder.
     """
     need = f"ceil({PERCENT} * (na + nb) / {100 + PERCENT})"
     return pairs.where(f"100 * na >= {PERCENT} * nb and 100 * nb >= {PERCENT} * na") \
-        .where(f"least(na - own_a, nb - own_b) >= {need}") \
         .where(f"shared >= greatest(least(ma, mb), {need} - greatest(na - prefix_a, nb - prefix_b))")
 
 
@@ -239,41 +241,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     entry = (shared.groupBy("node").agg(F.count("*").alias("kept"), F.first("n").alias("n"), F.first("matches").alias("matches"))
              .withColumn("prefix", F.expr(f"least(n, n - cast(ceil({PERCENT} * n / 100) as int) + matches)"))
              .withColumn("own", F.expr("greatest(prefix - kept, 0)"))
-             # With more own shingles than this, even a partner inside the set is too small.
-             .where(f"kept >= matches and 100 * (n - own) >= {PERCENT} * n"))
+             .where("kept >= matches"))
     nodes = saved(entry, "nodes")
     index = saved(shared.select("token", "node").join(nodes, "node"), "index")
-    wanted = spark.sparkContext.broadcast(_filter(nodes))
-    sets = saved(docs.mapInArrow(_set_rows(wanted), "node long, items binary").dropDuplicates(["node"]), "sets")
 
     def side(name: str, node: str) -> list:
         return [F.col(f"{node}.node").alias(name), F.col(f"{node}.n").alias(f"n{name}"), F.col(f"{node}.matches").alias(f"m{name}"),
-                F.col(f"{node}.prefix").alias(f"prefix_{name}"), F.col(f"{node}.own").alias(f"own_{name}")]
+                F.col(f"{node}.prefix").alias(f"prefix_{name}")]
 
     def counted(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy(*[c for c in pairs.columns]).agg(F.count("*").alias("shared"))
 
-    # The most typical holder of a shingle has the smallest share of own shingles.
+    # The most typical holder of a shingle has the smallest share of prefix shingles to itself.
     typical = index.groupBy("token").agg(
         F.min(F.struct((F.col("own") / F.col("n")).alias("odd"), "node", "n", "matches", "prefix", "own")).alias("h"))
     hubs = index.alias("x").join(typical, "token").where("x.node <> h.node").select(*side("a", "x"), *side("b", "h"))
-    links = saved(_verified(_possible(counted(hubs)), sets), "links")
+    links = saved(_verified(_possible(counted(hubs)), docs), "links")
     joined = components(links)
 
     rooted = (index.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")))
     # Only shingles held by several components can add links, and only between those.
     open_tokens = rooted.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("token")
     rest = saved(rooted.join(open_tokens, "token"), "open")
-    roots = rest.groupBy("token", "root").agg(F.min(F.expr("n")).alias("least"), F.max(F.expr("n - own")).alias("most"))
+    roots = rest.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     across = (roots.alias("p").join(roots.alias("q"), "token").where("p.root < q.root")
               .where(f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.least + q.least)")
               .select("token", F.col("p.root").alias("ra"), F.col("q.root").alias("rb")))
     x = rest.alias("x").join(across, (F.col("x.token") == across["token"]) & (F.col("x.root") == across["ra"]))
     need = f"ceil({PERCENT} * (x.n + y.n) / {100 + PERCENT})"
     pairs = (x.select("x.*", "rb").alias("x").join(rest.alias("y"), F.expr(
-        f"x.token = y.token and x.rb = y.root and least(x.n - x.own, y.n - y.own) >= {need}"))
+        f"x.token = y.token and x.rb = y.root and least(x.n, y.n) >= {need}"))
         .select(*side("a", "x"), *side("b", "y")))
-    more = saved(_verified(_possible(counted(pairs)), sets), "links")
+    more = saved(_verified(_possible(counted(pairs)), docs), "links")
     final = components(links.union(more))
 
     # Components are named by their smallest document, found on one row per set.
