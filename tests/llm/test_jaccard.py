@@ -56,6 +56,13 @@ def test_text_within_a_longer_one_is_linked(spark):
     assert got == _brute(rows) and len({r[2] for r in got}) == 24
 
 
+def test_short_text_without_its_last_word_is_linked(spark):
+    texts = [" ".join(prose(11, 700 + k, 10**6).split()[:n]) for k in range(20) for n in (11, 10)]
+    rows = list(enumerate(texts))
+    got = sorted(tuple(r) for r in jaccard.near_duplicates(documents(spark, rows)).collect())
+    assert got == _brute(rows) and len({r[2] for r in got}) == 20
+
+
 def test_empty_null_and_repeated_rows(spark):
     assert jaccard.near_duplicates(documents(spark, [])).collect() == []
     text = prose(20, 1)

@@ -240,8 +240,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                    .dropDuplicates(["token", "slot", "node"]).drop("before", "after", "slot"), "prefixes")
     entry = (shared.groupBy("node").agg(F.count("*").alias("kept"), F.first("n").alias("n"), F.first("matches").alias("matches"))
              .withColumn("prefix", F.expr(f"least(n, n - cast(ceil({PERCENT} * n / 100) as int) + matches)"))
-             .withColumn("own", F.expr("greatest(prefix - kept, 0)"))
-             .where("kept >= matches"))
+             .withColumn("own", F.expr("greatest(prefix - kept, 0)")))
     nodes = saved(entry, "nodes")
     index = saved(shared.select("token", "node").join(nodes, "node"), "index")
 
