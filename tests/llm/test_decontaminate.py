@@ -34,6 +34,16 @@ def test_finds_every_copy_within_the_budget(spark):
     got = {(x.doc_id, y.item_id) for x in d.with_leaks(documents(spark, texts), bench).collect() for y in x.leaks}
     want = {(i, k) for i, t in enumerate(texts) for k, item in enumerate(items)
             if _distance(item, d.normalized(t)) <= len(item) * d.ERROR_PERCENT // 100}
+    short = {(i, 7) for i, t in enumerate(texts) if "w1" in d.normalized(t).split()}
+    assert {x for x in got if x[1] == 7} == short
+    got -= short
     assert got == want and 20 < len(want) < 60
-    assert d.without_leaks(documents(spark, texts), bench).count() == len(texts) - len({i for i, _ in want})
+    assert d.without_leaks(documents(spark, texts), bench).count() == len(texts) - len({i for i, _ in want | short})
     assert d.without_leaks(documents(spark, texts), bench.limit(0)).count() == len(texts)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["So: who wrote Emma?", "Who wrote Emmanuel", "sawho wrote emma", "who wrote emmy", "who wrote emmas; WHO  wrote Emma", None, ""]
+    bench = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "?!")], "item_id long, text string")
+    got = {x.doc_id: [tuple(y) for y in x.leaks] for x in d.with_leaks(documents(spark, texts), bench).collect() if x.leaks}
+    assert got == {0: [(1, 3, 0)], 4: [(1, 16, 0)]}

@@ -3,6 +3,7 @@
 With at most k edits between an item and its copy, one of any k + 1 pieces of the item
 survives unchanged. All pieces are searched in one pass over each text; where one is
 found, the whole item is compared with its surroundings by bit-parallel edit distance.
+Short items have to occur exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR_PERCENT = 6             # edits allowed per 100 characters of an item
-LEAST_CHARS = 40              # shorter items are ordinary phrases, not evidence of a leak
+LEAST_CHARS = 40              # shorter items are found as exact whole words only: edits make other phrases of them
 BLOCK_CHARS = 4_000_000       # items that are searched at once
 
 _WORD = re.compile(r"\w+")
@@ -31,7 +32,8 @@ def normalized(text: str | None) -> str:
 
 class Item:
     def __init__(self, text: str):
-        self.text, self.errors = text, len(text) * ERROR_PERCENT // 100
+        self.text, self.short = text, len(text) < LEAST_CHARS
+        self.errors = 0 if self.short else len(text) * ERROR_PERCENT // 100
         self.masks: dict[str, int] = {}
         for i, c in enumerate(text):
             self.masks[c] = self.masks.get(c, 0) | 1 << i
@@ -80,6 +82,10 @@ class Finder:
         out = []
         for k, at in starts.items():
             item_id, item = self.items[k]
+            if item.short:
+                whole = [s for s in at if text[max(0, s - 1):s] in ("", " ") and text[(e := s + len(item.text)):e + 1] in ("", " ")]
+                out += [(item_id, min(whole), 0)] if whole else []
+                continue
             best, done = (item.errors + 1, 0), None
             for start in sorted(at):
                 if done is not None and start <= done:
@@ -100,7 +106,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     n = chars // BLOCK_CHARS + 1
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
-        yield sorted((r.item_id, t) for r in rows if len(t := normalized(r.text)) >= LEAST_CHARS)
+        yield sorted((r.item_id, t) for r in rows if (t := normalized(r.text)))
 
 
 def _search(items: list[tuple[int, str]], docs: DataFrame) -> Column:
@@ -117,8 +123,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with column ``leaks``: the benchmark items (item_id, text) each text holds.
 
     An item is found if some part of the text is within 6 edits per 100 characters after
-    case, punctuation and spacing are evened out. Null and empty texts hold none; so do
-    all texts if the benchmark is empty. Items without id or text are ignored; repeated ids
+    case, punctuation and spacing are evened out. Items under 40 characters must occur
+    without edits and as whole words. Null and empty texts hold none; so do
+    all texts if the benchmark is empty. Items without id or words are ignored; repeated ids
     with different texts are all searched.
     """
     found = [_search(items, docs) for items in _blocks(benchmark) if items]
