@@ -16,7 +16,8 @@ SHINGLE = 5
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
 _ODD_INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_BYTE = np.random.Generator(np.random.PCG64(20240229)).integers(0, 2**64, 256, dtype=np.uint64)
+_EXACT = np.random.Generator(np.random.PCG64(20240229)).integers(0, 2**64, 256, dtype=np.uint64)
+_BYTE = _EXACT.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -67,10 +68,11 @@ def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def split(column: pa.Array) -> Words:
+def split(column: pa.Array, apart: np.ndarray = _SPACE, exact: bool = False) -> Words:
+    """Words are runs of bytes that ``apart`` doesn't mark; ``exact`` tells A-Z from a-z."""
     data, at = raw(column)
     n = len(data)
-    word = ~_SPACE[data]
+    word = ~apart[data]
     after = np.zeros(n + 1, bool)
     after[1:] = word
     after[at] = False
@@ -81,7 +83,7 @@ def split(column: pa.Array) -> Words:
     end = np.flatnonzero(word & ~before[1:]) + 1
     up, down = _power(n)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up, out=total[1:])
+    np.cumsum((_EXACT if exact else _BYTE)[data] * up, out=total[1:])
     first = np.searchsorted(start, at)
     return Words(np.repeat(np.arange(len(column)), np.diff(first)), start, end,
                  mix((total[end] - total[start]) * down[start]), first, data, total)

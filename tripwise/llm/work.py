@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,17 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def free_names(taken: Iterable[str], *names: str) -> list[str]:
+    """``names``, each with as many underscores in front as keep it apart from ``taken``."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        while name.lower() in used:
+            name = f"_{name}"
+        used.add(name.lower())
+        out.append(name)
+    return out
+
+
 def slices(column: pa.Array, target_bytes: int = 2_000_000) -> Iterator[tuple[int, pa.Array]]:
     """Cut a string column into pieces of about ``target_bytes`` (never inside a text).
 
