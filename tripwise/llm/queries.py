@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import decontaminate, fuzzy_hash, jaccard, language, licenses, mixing, ngram_model, passages, tokens, toxicity
+from tripwise.llm import decontaminate, fuzzy_hash, jaccard, language, licenses, mixing, ngram_model, passages, search, tokens, toxicity
 from tripwise.llm.work import documents
 from tripwise.session import new_run_id, work_dir
 
@@ -75,3 +75,9 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stupid-backoff score of every document under the corpus's own counts."""
     return ngram_model.scores(documents(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return search.best(documents(spark, data_dir), benchmark)
