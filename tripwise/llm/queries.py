@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import decontaminate, fuzzy_hash, jaccard, language, licenses, mixing, ngram_model, passages, search, tokens, toxicity
+from tripwise.llm import decontaminate, fuzzy_hash, jaccard, language, licenses, mixing, nearest, ngram_model, passages, search, tokens, toxicity
 from tripwise.llm.work import documents
 from tripwise.session import new_run_id, work_dir
 
@@ -81,3 +81,11 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that rank highest for the words of each benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
     return search.best(documents(spark, data_dir), benchmark)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the largest inner products for every twentieth embedding, in steps of 1/64."""
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    vectors = rows.where(nearest.finite(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return nearest.largest_products(vectors, vectors.where("id % 20 = 0"))
