@@ -33,11 +33,15 @@ def test_csv_loader_is_repeatable(spark, sf0001):
         cols = list(reversed(df.columns))
         csv_io.write_csv(df.select(*[F.col(c).alias(c.upper()) for c in cols], F.lit("z").alias("Extra")),
                          f"{base}/csv/{n}")
+    # A row without a key, to be rejected.
+    csv_io.write_csv(t.tours.limit(1).withColumn("tour_id", F.lit(None).cast("long")).unionByName(t.tours), f"{base}/csv/tours")
     first = {r["table_name"]: r for r in csv_io.load_csv_exports(
         spark, f"{base}/csv", f"{base}/store", f"{base}/q", "a").collect()}
     assert first["users"]["loaded_rows"] == t.users.select("user_id").distinct().count()
+    rejected = spark.read.parquet(f"{base}/q/tours").count()
     second = csv_io.load_csv_exports(spark, f"{base}/csv", f"{base}/store", f"{base}/q", "b")
     assert second.agg(F.sum("loaded_rows")).first()[0] == 0
+    assert 0 < rejected == spark.read.parquet(f"{base}/q/tours").count()
 
 
 def test_validation_splits_rows(spark, odd):

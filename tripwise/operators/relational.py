@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.rand import unit_hash
-from tripwise.session import can_materialize, materialize
+from tripwise.session import materialize, work_dir
 
 
 def max_normalize(df: DataFrame, col: str, by: str | list[str], out: str | None = None) -> DataFrame:
@@ -42,10 +42,7 @@ def sequence_within(df: DataFrame, by: str, order: list[Column], out: str = "seq
     partitions (a small per-partition summary).
     """
     spark = df.sparkSession
-    if not can_materialize(spark):
-        # Without a checkpoint folder the sampled range bounds cannot be fixed
-        # once; a plain window gives the same numbers without the hot-key split.
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(by).orderBy(*order)).cast("long"))
+    work_dir(spark)  # the range bounds are sampled, so the split has to be stored once
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, F.col(by), *order).sortWithinPartitions(F.col(by), *order)
     # Range bounds come from sampling, so the partition ids are fixed once
@@ -64,19 +61,17 @@ def sequence_within(df: DataFrame, by: str, order: list[Column], out: str = "seq
             .drop("_pid", "_local", "_offset"))
 
 
-def assign_ids(new: DataFrame, existing: DataFrame, id_col: str,
+def assign_ids(new: DataFrame, existing: DataFrame | None, id_col: str,
                order: list[str]) -> DataFrame:
-    """Gap-free ids from ``1 + max(existing id)`` in ``order``.
+    """Gap-free ids in ``order``, from ``1 + max(existing id)`` or from 1.
 
     Rows are range-partitioned by ``order``; each partition numbers its rows
     locally and adds the row count of all earlier partitions, so no single
     task sees every row.
     """
     spark = new.sparkSession
-    base = existing.agg(F.max(id_col)).first()[0] or 0
-    if not can_materialize(spark):
-        return new.withColumn(id_col, (F.lit(base) + F.row_number().over(
-            Window.orderBy(*order))).cast("long"))
+    work_dir(spark)  # the range bounds are sampled, so the split has to be stored once
+    base = existing.agg(F.max(id_col)).first()[0] or 0 if existing is not None else 0
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = materialize(new.repartitionByRange(n, *[F.col(c) for c in order])
                           .sortWithinPartitions(*order)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripwise.operators import analytics, history, maintenance, ml, quality, recommend
 from tripwise.schema import ALL_TABLES, OPERATIONAL_TABLES
 from tripwise.session import new_run_id, work_dir
-from tripwise.sources import csv_io, places, store
+from tripwise.sources import catalog, csv_io, store
 from tripwise.sources.tables import Tables
 from tripwise.streaming import interactions
 
@@ -44,6 +44,13 @@ def travel_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-ten table by climate-gated popularity, for all users."""
+    root = job_dir(spark, "recommend_popular", data_dir)
+    store.write_version({"recommendations": recommend.recommend_popular(Tables(spark, data_dir))}, root)
+    return store.read_current(spark, root, "recommendations")
+
+
 def recommend_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     root = job_dir(spark, "recommend_discover", data_dir)
@@ -91,24 +98,13 @@ def current_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_place_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New destination rows from the landed place feed (ids continue the catalog)."""
-    return places.places_to_destinations(Tables(spark, data_dir))
+    """Add the landed places to the stored destinations; a rerun adds none twice."""
+    return catalog.append_places(Tables(spark, data_dir), job_dir(spark, "ingest_place_feed", data_dir))
 
 
 def ingest_lodging_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places.lodging_to_hotels(Tables(spark, data_dir))
-
-
-def append_place_feed(spark: SparkSession, catalog_path: str, data_dir: str) -> DataFrame:
-    """Append feed destinations to a stored catalog, skipping xids already there."""
-    t = Tables(spark, data_dir)
-    stored = spark.read.parquet(catalog_path)
-    t2 = t.with_frames(destinations=stored.drop("xid") if "xid" in stored.columns else stored)
-    rows = places.places_to_destinations(t2)
-    if "xid" in stored.columns:
-        rows = rows.join(stored.select("xid"), "xid", "left_anti")
-    rows.write.mode("append").parquet(catalog_path)
-    return rows
+    """Add the landed lodging near each destination to the stored hotels; a rerun adds none twice."""
+    return catalog.append_lodging(Tables(spark, data_dir), job_dir(spark, "ingest_lodging_feed", data_dir))
 
 
 def train_recommender_model(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:

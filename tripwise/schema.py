@@ -45,7 +45,7 @@ TYPED_REFERENCE_TABLES = ["reviews", "user_interactions"]
 ENTITY_PARENTS = {"hotel": ("hotels", "hotel_id"), "tour": ("tours", "tour_id"),
                   "destination": ("destinations", "destination_id")}
 
-# Columns the strict schema declares NOT NULL (besides the key).
+# Columns the strict schema declares NOT NULL; the line tables include their keys.
 REQUIRED = {
     "users": ["first_name", "last_name", "email", "date_of_birth", "signup_date"],
     "user_preferences": ["user_id"],
@@ -54,9 +54,9 @@ REQUIRED = {
                "has_restaurant", "rooms_available"],
     "tours": ["name", "destination_id", "duration_hours", "price"],
     "bookings": ["user_id", "booking_date", "total_cost", "payment_status", "booking_status"],
-    "hotel_bookings": ["booking_id", "hotel_id", "check_in_date", "check_out_date", "room_type",
+    "hotel_bookings": ["hotel_booking_id", "booking_id", "hotel_id", "check_in_date", "check_out_date", "room_type",
                        "number_of_guests", "rate_per_night"],
-    "tour_bookings": ["booking_id", "tour_id", "tour_date", "number_of_participants"],
+    "tour_bookings": ["tour_booking_id", "booking_id", "tour_id", "tour_date", "number_of_participants"],
     "reviews": ["user_id", "entity_type", "entity_id", "rating", "review_date"],
     "user_interactions": ["user_id", "interaction_type", "entity_type", "entity_id", "timestamp"],
 }

@@ -65,11 +65,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def can_materialize(spark: SparkSession) -> bool:
-    """Whether a checkpoint folder is configured for :func:`materialize`."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get(WORK_DIR_CONF, None))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and continue from there.
 

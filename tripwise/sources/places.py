@@ -103,22 +103,35 @@ def nearby_lodging(t: Tables, radius_km: float = 10.0, k: int = 6) -> DataFrame:
     return best.select("destination_id", F.col("r_xid").alias("xid"), "distance_km", "rank")
 
 
-def lodging_to_hotels(t: Tables, radius_km: float = 10.0, cap: int = 3) -> DataFrame:
-    """New hotel rows: named lodging within the radius, nearest ``cap`` per destination."""
+HOTEL_COLUMNS = ["hotel_id", "xid", "name", "destination_id", "star_rating", "price_category",
+                 "average_rating", "address", "latitude", "longitude", "image_url"]
+
+
+def lodging_to_hotels(t: Tables, stored: DataFrame | None = None) -> DataFrame:
+    """New hotel rows: lodging near destinations that ``stored`` (default: the hotels table) doesn't hold yet.
+
+    Ids continue those of ``stored``. A place is known there by its destination and ``xid``.
+    """
+    stored = t.hotels if stored is None else stored
+    rows = lodging_near_destinations(t)
+    if "xid" in stored.columns:
+        rows = rows.join(stored.select("destination_id", "xid"), ["destination_id", "xid"], "left_anti")
+    return assign_ids(rows, stored, "hotel_id", ["destination_id", "distance_km", "xid"]).select(*HOTEL_COLUMNS)
+
+
+def lodging_near_destinations(t: Tables, radius_km: float = 10.0, cap: int = 3) -> DataFrame:
+    """Hotel rows without ids: named lodging within the radius, nearest ``cap`` per destination."""
     places = lodging_places(t, named=True).select(
         "xid", "lat", "lon", "name", "rate", F.col("address.road").alias("road"),
         F.col("preview.source").alias("preview"))
     pairs = within_radius(valid_destinations(t), places, radius_km)
     best = top_n(pairs, "destination_id", [F.asc("distance_km"), F.asc("r_xid")], cap)
-    rows = best.select(
+    return best.select(
         F.col("r_xid").alias("xid"), F.col("r_name").alias("name"), "destination_id", "distance_km",
         F.lit(None).cast("int").alias("star_rating"), F.lit(None).cast("string").alias("price_category"),
         lookups.clamp(F.col("r_rate"), 2.5, 5.0, 4.0).alias("average_rating"),
         F.col("r_road").alias("address"), F.col("r_lat").alias("latitude"), F.col("r_lon").alias("longitude"),
         F.coalesce(F.col("r_preview"), F.lit("")).alias("image_url"))
-    with_ids = assign_ids(rows, t.hotels, "hotel_id", ["destination_id", "distance_km", "xid"])
-    return with_ids.select("hotel_id", "xid", "name", "destination_id", "star_rating", "price_category",
-                           "average_rating", "address", "latitude", "longitude", "image_url")
 
 
 BAND_DEGREES = 10
@@ -135,8 +148,24 @@ def usual_seasons(destinations: DataFrame) -> DataFrame:
         F.mode("climate_type", True).alias("climate_type"), F.mode("best_season_to_visit", True).alias("best_season_to_visit"))
 
 
-def places_to_destinations(t: Tables) -> DataFrame:
-    """New destination rows from non-lodging listings with named, error-free details.
+DESTINATION_COLUMNS = ["destination_id", "xid", "name", "country", "region", "city", "latitude", "longitude", "popularity_score",
+                       "average_rating", "climate_type", "best_season_to_visit", "description", "place_type", "image_url"]
+
+
+def places_to_destinations(t: Tables, stored: DataFrame | None = None) -> DataFrame:
+    """New destination rows: listed places that ``stored`` (default: the destinations table) doesn't hold yet.
+
+    Ids continue those of ``stored``. A place is known there by its ``xid``.
+    """
+    stored = t.destinations if stored is None else stored
+    rows = listed_destinations(t)
+    if "xid" in stored.columns:
+        rows = rows.join(stored.select("xid"), "xid", "left_anti")
+    return assign_ids(rows, stored, "destination_id", ["xid"]).select(*DESTINATION_COLUMNS)
+
+
+def listed_destinations(t: Tables) -> DataFrame:
+    """Destination rows without ids from non-lodging listings with named, error-free details.
 
     Climate and season are those of most known places as far from the equator.
     """
@@ -163,11 +192,7 @@ def places_to_destinations(t: Tables) -> DataFrame:
                    F.col("requested_kind")).alias("place_type"),
         F.coalesce(F.col("preview.source"), F.lit("")).alias("image_url"))
     # At most ten bands.
-    rows = rows.withColumn("band", _band(F.col("latitude"))).join(F.broadcast(usual_seasons(t.destinations)), "band", "left").drop("band")
-    with_ids = assign_ids(rows, t.destinations, "destination_id", ["xid"])
-    return with_ids.select("destination_id", "xid", "name", "country", "region", "city", "latitude",
-                           "longitude", "popularity_score", "average_rating", "climate_type",
-                           "best_season_to_visit", "description", "place_type", "image_url")
+    return rows.withColumn("band", _band(F.col("latitude"))).join(F.broadcast(usual_seasons(t.destinations)), "band", "left").drop("band")
 
 
 CITY_PAYLOAD_SCHEMA = ("data array<struct<id:bigint, name:string, country:string, region:string, "
@@ -175,14 +200,19 @@ CITY_PAYLOAD_SCHEMA = ("data array<struct<id:bigint, name:string, country:string
 
 
 def cities_to_destinations(payloads: DataFrame, t: Tables) -> DataFrame:
-    """Flatten city-search payloads (a ``body`` JSON text column) into destination rows.
+    """New destination rows from city-search payloads, with ids after those of ``t.destinations``."""
+    return assign_ids(city_destinations(payloads), t.destinations, "destination_id", ["country", "name", "source_id"]).drop("source_id")
+
+
+def city_destinations(payloads: DataFrame) -> DataFrame:
+    """Flatten city-search payloads (a ``body`` JSON text column) into destination rows without ids.
 
     Each record of ``data[]`` becomes a destination with defaults: region
     'Unknown', city = the name, coordinates 0, description from the
     country; invented scores stay NULL.
     """
     rec = payloads.select(F.from_json("body", CITY_PAYLOAD_SCHEMA).alias("p")).select(F.explode("p.data").alias("c"))
-    rows = rec.select(
+    return rec.select(
         F.coalesce(F.col("c.name"), F.lit("Unknown")).alias("name"),
         F.coalesce(F.col("c.country"), F.lit("Unknown")).alias("country"),
         F.coalesce(F.col("c.region"), F.lit("Unknown")).alias("region"),
@@ -194,5 +224,3 @@ def cities_to_destinations(payloads: DataFrame, t: Tables) -> DataFrame:
         F.concat(F.lit("Beautiful destination in "), F.coalesce(F.col("c.country"), F.lit("Unknown")),
                  F.lit(".")).alias("description"),
         F.lit("city").alias("place_type"), F.col("c.id").alias("source_id"))
-    with_ids = assign_ids(rows, t.destinations, "destination_id", ["country", "name", "source_id"])
-    return with_ids.drop("source_id")

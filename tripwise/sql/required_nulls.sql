@@ -24,12 +24,12 @@ SELECT DISTINCT * FROM (
       CASE WHEN total_cost IS NULL THEN 'total_cost' END, CASE WHEN payment_status IS NULL THEN 'payment_status' END,
       CASE WHEN booking_status IS NULL THEN 'booking_status' END]) c FROM bookings) WHERE c IS NOT NULL
   UNION ALL SELECT 'hotel_bookings', c, hotel_booking_id FROM (
-    SELECT hotel_booking_id, unnest([CASE WHEN booking_id IS NULL THEN 'booking_id' END, CASE WHEN hotel_id IS NULL THEN 'hotel_id' END,
+    SELECT hotel_booking_id, unnest([CASE WHEN hotel_booking_id IS NULL THEN 'hotel_booking_id' END, CASE WHEN booking_id IS NULL THEN 'booking_id' END, CASE WHEN hotel_id IS NULL THEN 'hotel_id' END,
       CASE WHEN check_in_date IS NULL THEN 'check_in_date' END, CASE WHEN check_out_date IS NULL THEN 'check_out_date' END,
       CASE WHEN room_type IS NULL THEN 'room_type' END, CASE WHEN number_of_guests IS NULL THEN 'number_of_guests' END,
       CASE WHEN rate_per_night IS NULL THEN 'rate_per_night' END]) c FROM hotel_bookings) WHERE c IS NOT NULL
   UNION ALL SELECT 'tour_bookings', c, tour_booking_id FROM (
-    SELECT tour_booking_id, unnest([CASE WHEN booking_id IS NULL THEN 'booking_id' END, CASE WHEN tour_id IS NULL THEN 'tour_id' END,
+    SELECT tour_booking_id, unnest([CASE WHEN tour_booking_id IS NULL THEN 'tour_booking_id' END, CASE WHEN booking_id IS NULL THEN 'booking_id' END, CASE WHEN tour_id IS NULL THEN 'tour_id' END,
       CASE WHEN tour_date IS NULL THEN 'tour_date' END,
       CASE WHEN number_of_participants IS NULL THEN 'number_of_participants' END]) c FROM tour_bookings) WHERE c IS NOT NULL
   UNION ALL SELECT 'reviews', c, review_id FROM (
