@@ -7,6 +7,8 @@ booking status (completed or any) and path (stays and tours, or stays only).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,67 +279,38 @@ def _visited_feedback(t: Tables) -> DataFrame:
                     F.coalesce("_like", F.lit(0)).cast("int").alias("liked")))
 
 
-def positive_signals(t: Tables) -> DataFrame:
-    """The bag of positive (user, destination, source) signals that label training pairs.
+def _signals(t: Tables) -> DataFrame:
+    """Positive signals (user_id, destination_id, source) with the number of times each counts.
 
-    Booking-history signals keep the stay x tour-line multiplication: a
-    booking with s stays and l tour lines gives max(s,1)*max(l,1) rows, each
-    carrying its hotel's and its tour's destination.
+    A booking with s stays and l tour lines gives max(s, 1) * max(l, 1) rows of history, each
+    carrying its stay's and its tour's destination.
     """
     b = t.bookings.where(F.col("booking_status") == "completed").select("booking_id", "user_id")
-    stays = (t.hotel_bookings.select("booking_id", "hotel_id")
-             .join(t.hotels.select("hotel_id", "destination_id"), "hotel_id", "left")
-             .groupBy("booking_id", "destination_id").agg(F.count(F.lit(1)).alias("_hn")))
-    tours = (t.tour_bookings.select("booking_id", "tour_id")
-             .join(t.tours.select("tour_id", "destination_id"), "tour_id", "left")
-             .groupBy("booking_id", "destination_id").agg(F.count(F.lit(1)).alias("_tn")))
-    n_stays = stays.groupBy("booking_id").agg(F.sum("_hn").alias("_s"))
-    n_tours = tours.groupBy("booking_id").agg(F.sum("_tn").alias("_l"))
-    mult = (b.join(n_stays, "booking_id", "left").join(n_tours, "booking_id", "left")
-            .select("booking_id", "user_id", F.coalesce("_s", F.lit(0)).alias("_s"),
-                    F.coalesce("_l", F.lit(0)).alias("_l")))
-    # Each stay row repeats once per tour line (at least once), and vice versa.
-    hotel_sig = (stays.join(mult, "booking_id")
-                 .where(F.col("destination_id").isNotNull())
-                 .select("user_id", "destination_id",
-                         (F.col("_hn") * F.greatest(F.col("_l"), F.lit(1))).alias("_w")))
-    tour_sig = (tours.join(mult, "booking_id")
-                .where(F.col("destination_id").isNotNull())
-                .select("user_id", "destination_id",
-                        (F.col("_tn") * F.greatest(F.col("_s"), F.lit(1))).alias("_w")))
-    rev = review_destinations(t).where(F.col("destination_id").isNotNull()).select(
-        "user_id", "destination_id", F.lit("review").alias("source"))
-    inter = destination_views(t).select("user_id", F.col("entity_id").alias("destination_id"), F.lit("interaction").alias("source"))
-
-    def expand(df: DataFrame, source: str) -> DataFrame:
-        return (df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_w"))))
-                .select("user_id", "destination_id", F.lit(source).alias("source")))
-
-    return expand(hotel_sig, "hotel").unionByName(expand(tour_sig, "tour")) \
-        .unionByName(rev).unionByName(inter)
+
+    def lines(table: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+        return (table.select("booking_id", key).join(parents.select(key, "destination_id"), key, "left")
+                .groupBy("booking_id", "destination_id").agg(F.count(F.lit(1)).alias("n")))
+
+    def total(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("booking_id").agg(F.sum("n").alias(name))
+
+    stays, tours = lines(t.hotel_bookings, t.hotels, "hotel_id"), lines(t.tour_bookings, t.tours, "tour_id")
+    booked = b.join(total(stays, "stays"), "booking_id", "left").join(total(tours, "tours"), "booking_id", "left")
+    # Each stay repeats once per tour line (at least once), and vice versa.
+    parts = [own.join(booked, "booking_id").select("user_id", "destination_id", F.lit(source).alias("source"),
+                                                   (F.col("n") * F.greatest(F.coalesce(other, F.lit(1)), F.lit(1))).alias("times"))
+             for own, source, other in ((stays, "hotel", "tours"), (tours, "tour", "stays"))]
+    parts += [df.select("user_id", F.col(place).alias("destination_id"), F.lit(source).alias("source"), F.lit(1).cast("long").alias("times"))
+              for df, place, source in ((review_destinations(t), "destination_id", "review"), (destination_views(t), "entity_id", "interaction"))]
+    return reduce(DataFrame.unionByName, parts).where(F.col("destination_id").isNotNull())
+
+
+def positive_signals(t: Tables) -> DataFrame:
+    """The bag of positive (user, destination, source) signals that label training pairs, repeats kept."""
+    return (_signals(t).withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("times"))))
+            .select("user_id", "destination_id", "source"))
 
 
 def signal_counts(t: Tables) -> DataFrame:
     """Positive signals counted per (user_id, destination_id), without expanding repeats."""
-    b = t.bookings.where(F.col("booking_status") == "completed").select("booking_id", "user_id")
-    stays = (t.hotel_bookings.select("booking_id", "hotel_id")
-             .join(t.hotels.select("hotel_id", "destination_id"), "hotel_id", "left")
-             .groupBy("booking_id", "destination_id").agg(F.count(F.lit(1)).alias("_hn")))
-    tours = (t.tour_bookings.select("booking_id", "tour_id")
-             .join(t.tours.select("tour_id", "destination_id"), "tour_id", "left")
-             .groupBy("booking_id", "destination_id").agg(F.count(F.lit(1)).alias("_tn")))
-    n_stays = stays.groupBy("booking_id").agg(F.sum("_hn").alias("_s"))
-    n_tours = tours.groupBy("booking_id").agg(F.sum("_tn").alias("_l"))
-    mult = (b.join(n_stays, "booking_id", "left").join(n_tours, "booking_id", "left")
-            .select("booking_id", "user_id", F.coalesce("_s", F.lit(0)).alias("_s"),
-                    F.coalesce("_l", F.lit(0)).alias("_l")))
-    hotel_sig = stays.join(mult, "booking_id").select(
-        "user_id", "destination_id", (F.col("_hn") * F.greatest(F.col("_l"), F.lit(1))).alias("_w"))
-    tour_sig = tours.join(mult, "booking_id").select(
-        "user_id", "destination_id", (F.col("_tn") * F.greatest(F.col("_s"), F.lit(1))).alias("_w"))
-    rev = review_destinations(t).select("user_id", "destination_id", F.lit(1).alias("_w"))
-    inter = destination_views(t).select("user_id", F.col("entity_id").alias("destination_id"), F.lit(1).alias("_w"))
-    allsig = hotel_sig.unionByName(tour_sig).unionByName(rev).unionByName(inter)
-    return (allsig.where(F.col("destination_id").isNotNull())
-            .groupBy("user_id", "destination_id")
-            .agg(F.sum("_w").cast("long").alias("visit_count")))
+    return _signals(t).groupBy("user_id", "destination_id").agg(F.sum("times").alias("visit_count"))

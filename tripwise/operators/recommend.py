@@ -75,12 +75,17 @@ def _read_lists(requests: DataFrame, lists: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ popularity
 def recommend_popular(t: Tables, users: DataFrame | None = None, n: int = 10,
                       seed: int = 42) -> DataFrame:
+    """The rows of :func:`popular_lists` without their origin."""
+    return popular_lists(t, users, n, seed).drop("random")
+
+
+def popular_lists(t: Tables, users: DataFrame | None = None, n: int = 10, seed: int = 42) -> DataFrame:
     """Climate-gated popularity ranking of places outside completed trips.
 
     Candidates are destinations the user has not completed a trip to; if
     more than n of them match the user's climates only matching ones stay.
     score = raw / the user's largest raw, rounded to 6 places; all-zero
-    candidates get seeded uniform scores in [0.1, 0.9] instead.
+    candidates get seeded uniform scores in [0.1, 0.9] instead (``random``).
     """
     targets = _targets(t, users)
     # Catalog-sized tables (one row per destination or list entry) are cached:
@@ -135,7 +140,7 @@ def recommend_popular(t: Tables, users: DataFrame | None = None, n: int = 10,
     zc = zc.withColumn("score", F.round(uniform(seed, 0.1, 0.9, "user_id", "destination_id"), 6))
     rnd = top_n(zc, "user_id", [F.desc("score"), F.asc("destination_id")], n)
     cols = ["user_id", "rank", "destination_id", "score", "climate_match"]
-    return best.select(*cols).unionByName(rnd.select(*cols))
+    return best.select(*cols, F.lit(False).alias("random")).unionByName(rnd.select(*cols, F.lit(True).alias("random")))
 
 
 def climate_candidates(t: Tables, users: DataFrame | None = None) -> DataFrame:

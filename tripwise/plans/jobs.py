@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators import analytics, history, maintenance, ml, quality, recommend
+from tripwise.operators import analytics, evaluate, history, maintenance, ml, quality, recommend
 from tripwise.schema import ALL_TABLES, OPERATIONAL_TABLES
 from tripwise.session import new_run_id, work_dir
 from tripwise.sources import catalog, csv_io, store
@@ -76,6 +76,11 @@ def recommend_all_users(spark: SparkSession, data_dir: str, sample_size: int | N
                   [store.read_current(spark, root, m) for m in results])
 
 
+def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of both recommenders on the trips that followed the cutoff date."""
+    return evaluate.evaluate_recommenders(Tables(spark, data_dir))
+
+
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     root = f"{job_dir(spark, 'validate_and_quarantine', data_dir)}/run={new_run_id()}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,15 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, None, merged)
 
+    def before(self, date: datetime.date) -> "Tables":
+        """The tables as they were at the start of ``date``: without later bookings, their lines,
+        later reviews and interactions. Rows without a date stay."""
+        early = lambda name, col: self[name].where((F.col(col) < F.lit(date)) | F.col(col).isNull())
+        late = self["bookings"].where(F.col("booking_date") >= F.lit(date)).select("booking_id")
+        lines = {n: self[n].join(late, "booking_id", "left_anti") for n in ("hotel_bookings", "tour_bookings")}
+        return self.with_frames(bookings=early("bookings", "booking_date"), reviews=early("reviews", "review_date"),
+                                user_interactions=early("user_interactions", "timestamp"), **lines)
+
     def memo(self, key: str, build) -> DataFrame:
         """A derived table computed once per bundle and checkpointed.
 
