@@ -27,13 +27,13 @@ def test_shared_neighbors_match_brute_force(spark):
     vocab = [f"v{i}" for i in range(9)]
     items = []
     for u in range(1, 160):
-        m = rng.choice([0, 1, 2, 3, 5, 12])  # users with 12 items take the direct path
+        m = rng.choice([0, 1, 2, 3, 5, 12])
         for i in rng.sample(vocab * 2, min(m, 18)):
             items.append((u, i))
     items.append((500, "hot"))
     items += [(u, "hot") for u in range(1, 120)]  # one item held by most users
     df = spark.createDataFrame(items, "user_id long, item string")
-    got = top_shared_neighbors(df, 5, max_items=6).collect()
+    got = top_shared_neighbors(df, 5).collect()
     have = {}
     for r in got:
         have.setdefault(r["user_id"], []).append((r["rank"], r["shared"], r["neighbor_id"]))
