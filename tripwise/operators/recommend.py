@@ -21,7 +21,7 @@ from tripwise.operators.analytics import destination_popularity
 from tripwise.operators.history import (history_depth, user_taste, visited, visited_feedback)
 from tripwise.operators.neighbors import neighbors_by_shared_values, preference_value_items
 from tripwise.operators.relational import pair_with_catalog, top_n
-from tripwise.operators.scoring import dense_candidates, destination_affinity
+from tripwise.operators.scoring import best_hybrid, destination_affinity
 from tripwise.session import materialize
 from tripwise.sources.tables import Tables
 
@@ -292,22 +292,10 @@ def recommend_collaborative(t: Tables, users: DataFrame | None = None, n: int =
 
 
 # ----------------------------------------------------------------- hybrid
-def hybrid_components(t: Tables, users: DataFrame | None = None) -> DataFrame:
-    d = dense_candidates(t, users, collaborative=True, item=True)
-    few = F.col("feedback_rows") < 3
-    score = F.when(few, F.lit(0.30) * F.col("collaborative") + F.lit(0.40) * F.col("content")
-                   + F.lit(0.15) * F.col("item") + F.lit(0.15) * F.col("flags")) \
-        .otherwise(F.lit(0.30) * F.col("collaborative") + F.lit(0.35) * F.col("content")
-                   + F.lit(0.20) * F.col("item") + F.lit(0.15) * F.col("flags"))
-    return d.withColumn("score", F.round(score, 6))
-
-
 def recommend_hybrid(t: Tables, users: DataFrame | None = None, n: int = 10) -> DataFrame:
-    d = hybrid_components(t, users)
-    best = top_n(d, "user_id", [F.desc("score"), F.asc("destination_id")], n)
-    return best.select("user_id", "rank", "destination_id", "score", "collaborative",
-                       F.col("content").cast("double").alias("content"), "item",
-                       F.col("flags").cast("double").alias("flags"))
+    return best_hybrid(t, users, n).select(
+        "user_id", "rank", "destination_id", "score", "collaborative", F.col("content").cast("double").alias("content"), "item",
+        F.col("flags").cast("double").alias("flags"))
 
 
 # ----------------------------------------------------------------- routing
