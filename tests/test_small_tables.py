@@ -46,13 +46,20 @@ def test_encoder_drops_the_last_value_and_standardizes(spark):
     encoder = ml.fit_encoder(df)
     names = ml.feature_names(encoder)
     assert names == [f"{first}=a", f"{first}=b", *ml.NUMERIC]
-    got = [r.f for r in df.select(ml.encode(df, encoder).alias("f")).collect()]
+    got = [r.f for r in df.select(ml.encode(encoder).alias("f")).collect()]
     step = 2 / (8 / 3) ** 0.5
     assert [[round(x, 6) for x in f[:3]] for f in got] == [
         [1, 0, round(-step, 6)], [0, 1, 0], [0, 0, round(step, 6)], [1, 0, 0]]
     assert all(x == 0 for f in got for x in f[3:])
 
 
+def test_training_rows_have_one_order(spark):
+    rows = spark.range(400).selectExpr("id % 40 as user_id", "id div 40 as destination_id", "double(id % 7) / 7 as target")
+    kept = [ml.in_fixed_order(df.repartition(n)).withColumn("p", F.spark_partition_id()).withColumn("i", F.monotonically_increasing_id()).collect()
+            for n, df in ((3, rows), (7, rows.orderBy(F.desc("target"))))]
+    assert sorted(kept[0]) == sorted(kept[1])
+
+
 def test_preference_weights_scale_only_named_features(spark):
     features = spark.createDataFrame([(1, 7, "climate_cold", 1.0), (1, 7, "cost_high", 1.0), (2, 7, "climate_cold", 1.0)],
                                      "user_id long, destination_id long, feature string, value double")
@@ -80,3 +87,11 @@ def test_interaction_scans_read_only_what_they_need(spark, sf0001):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(interaction_type,like)" in plan
     assert "interaction_details" not in plan and "timestamp" not in plan
+
+
+def test_vectors_joined_from_sides_equal_vectors_of_pairs(spark, sf0001):
+    t = Tables(spark, sf0001)
+    got, encoder = ml.encode_features(t)
+    want = ml.training_set(t).select("user_id", "destination_id", ml.encode(encoder).alias("want"), F.col("liked").alias("label"))
+    both = got.join(want, ["user_id", "destination_id"])
+    assert both.where("features = want and liked = label").count() == got.count() == want.count() > 0

@@ -263,7 +263,8 @@ def recommend_collaborative(t: Tables, users: DataFrame | None = None, n: int =
     raw = (raw.join(targets, "user_id", "left_semi")
            .join(excl, ["user_id", "destination_id"], "left_anti").where(F.col("raw") > 0))
     mx = F.max("raw").over(Window.partitionBy("user_id"))
-    pos = raw.withColumn("score", F.round(F.col("raw") / mx, 6))
+    # Sums that round to 0 are ordered with all other zeros, by id.
+    pos = raw.withColumn("score", F.round(F.col("raw") / mx, 6)).where(F.col("score") > 0)
     # Read by the fill and fallback branches: computed once so all three agree.
     best = materialize(top_n(pos, "user_id", [F.desc("score"), F.asc("destination_id")], n))
 

@@ -134,7 +134,7 @@ def train_preference_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     mdir = job_dir(spark, "models", data_dir)
-    model = ml.load_regressor(mdir) or ml.fit_regressor(t, mdir)
+    model = ml.load_regressor(spark, mdir) or ml.fit_regressor(t, mdir)
     return ml.feature_importance(model, spark)
 
 

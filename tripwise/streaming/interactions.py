@@ -7,6 +7,9 @@ once, so a stop and restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,6 +64,24 @@ def read_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return r.parquet(source)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state (every id seen) in RocksDB, outside the executors' heap.
+
+    A stream that has a checkpoint goes on with the store that it was started with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def start_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                  available_now: bool = True, file_glob: str | None = None):
     """Drop repeated deliveries across batches and restarts, parse details, append.
@@ -73,7 +94,8 @@ def start_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: st
     w = (parse_interactions(stream).writeStream.format("parquet").outputMode("append")
          .option("path", out_path).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    with state_on_disk(spark):
+        return w.start()
 
 
 def start_daily_counts(spark: SparkSession, source: str, state_path: str, checkpoint: str,
@@ -93,7 +115,8 @@ def start_daily_counts(spark: SparkSession, source: str, state_path: str, checkp
     w = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
         .foreachBatch(write_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    with state_on_disk(spark):
+        return w.start()
 
 
 def daily_counts(spark: SparkSession, state_path: str) -> DataFrame:
