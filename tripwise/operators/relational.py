@@ -118,7 +118,8 @@ def pair_with_catalog(users: DataFrame, catalog: DataFrame, catalog_small: bool,
     need no further shuffle.  A catalog past the broadcast limit is split
     into chunks that are joined by chunk number instead.
     """
-    users = users.repartition(user_col)
+    # With a fixed number the few user rows stay spread over tasks, each of which makes many pairs.
+    users = users.repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), user_col)
     if catalog_small:
         return users.join(F.broadcast(catalog), how="cross")
     chunks = 64
