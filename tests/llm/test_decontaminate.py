@@ -47,3 +47,10 @@ def test_short_items_are_found_as_whole_words(spark):
     bench = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "?!")], "item_id long, text string")
     got = {x.doc_id: [tuple(y) for y in x.leaks] for x in d.with_leaks(documents(spark, texts), bench).collect() if x.leaks}
     assert got == {0: [(1, 3, 0)], 4: [(1, 16, 0)]}
+
+
+def test_short_items_allow_few_edits(spark):
+    item = "the quick brown fox jumps over the dog"  # 38 characters: two edits
+    texts = [f"So {item}.", item.replace("brown", "brwn"), item.replace("quick", "slow"), f"xy{item}zz", "the fox"]
+    got = {x.doc_id: x.leaks[0].distance for x in d.with_leaks(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string")).collect() if x.leaks}
+    assert got == {0: 0, 1: 1, 3: 2}  # each joined neighbour is an edit

@@ -42,3 +42,14 @@ def test_few_and_repeated_documents(spark):
     assert f.fingerprints(documents(spark, ["only one"])).first().near_next == 1.0
     got = f.fingerprints(documents(spark, [(4, "a b c"), (4, "a b c"), (4, "x"), (2, "y")])).collect()
     assert sorted(r.doc_id for r in got) == [2, 4, 4, 4]
+
+
+def test_ids_of_any_density(spark, monkeypatch):
+    monkeypatch.setattr(f, "GROUP_ROWS", 5)
+    r = random.Random(9)
+    hashes = [r.randrange(-2**63, 2**63) for _ in range(60)]
+    for ids in (hashes, [*range(60), 2**62], [-2**63, 2**63 - 1, 0]):
+        rows = [(i, prose(30, k)) for k, i in enumerate(ids)]
+        got = {x.doc_id: x.near_next for x in f.fingerprints(documents(spark, rows)).collect()}
+        order = sorted(rows, reverse=True)
+        assert got == {i: f.likeness(f.fingerprint(t), f.fingerprint(o)) for (i, t), (_, o) in zip(order, order[1:] + order[:1])}

@@ -37,5 +37,7 @@ def test_held_out_and_switched_texts(spark):
     mixed = _speak("xa", 20, 900) + " " + _speak("zé", 20, 901)
     share, _ = next(language.text_shares(pa.array([mixed]), model))
     assert np.mean(share.argmax(axis=1) == [0] * 20 + [2] * 20) > .9
+    signs = language.with_language(documents(spark, ["½ ½ ½", "² 3", "½ ka"]), model).collect()
+    assert [r.language.name == "und" for r in sorted(signs)] == [True, True, False]
     assert language.train(docs.limit(0)) is None
     assert language.with_language(docs, None).first().language.name == "und"

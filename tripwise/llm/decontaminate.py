@@ -3,7 +3,7 @@
 With at most k edits between an item and its copy, one of any k + 1 pieces of the item
 survives unchanged. All pieces are searched in one pass over each text; where one is
 found, the whole item is compared with its surroundings by bit-parallel edit distance.
-Short items have to occur exactly, as whole words.
+The spaces around a short item count as part of it, so that it is not found inside other words.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.llm.work import packed
+
 ERROR_PERCENT = 6             # edits allowed per 100 characters of an item
-LEAST_CHARS = 40              # shorter items are found as exact whole words only: edits make other phrases of them
+LEAST_CHARS = 40              # shorter items are searched with the spaces around them
 BLOCK_CHARS = 4_000_000       # items that are searched at once
 
 _WORD = re.compile(r"\w+")
@@ -31,9 +33,8 @@ def normalized(text: str | None) -> str:
 
 
 class Item:
-    def __init__(self, text: str):
-        self.text, self.short = text, len(text) < LEAST_CHARS
-        self.errors = 0 if self.short else len(text) * ERROR_PERCENT // 100
+    def __init__(self, text: str, errors: int = 0):
+        self.text, self.errors = text, errors
         self.masks: dict[str, int] = {}
         for i, c in enumerate(text):
             self.masks[c] = self.masks.get(c, 0) | 1 << i
@@ -63,7 +64,7 @@ class Item:
 
 class Finder:
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, Item(t)) for i, t in items]
+        self.items = [(i, Item(f" {t} " if len(t) < LEAST_CHARS else t, len(t) * ERROR_PERCENT // 100)) for i, t in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, item) in enumerate(self.items):
             for at, piece in item.pieces():
@@ -75,17 +76,13 @@ class Finder:
 
     def find(self, text: str | None) -> list[tuple[int, int, int]]:
         """(item_id, start in the normalized text, distance) of the best copy of each item found."""
-        text, starts = normalized(text), {}
+        text, starts = f" {normalized(text)} ", {}
         for end, (size, where) in self.pieces.iter(text):
             for k, at in where:
                 starts.setdefault(k, set()).add(end + 1 - size - at)
         out = []
         for k, at in starts.items():
             item_id, item = self.items[k]
-            if item.short:
-                whole = [s for s in at if text[max(0, s - 1):s] in ("", " ") and text[(e := s + len(item.text)):e + 1] in ("", " ")]
-                out += [(item_id, min(whole), 0)] if whole else []
-                continue
             best, done = (item.errors + 1, 0), None
             for start in sorted(at):
                 if done is not None and start <= done:
@@ -95,7 +92,7 @@ class Finder:
                 distance, end = item.best(text[low:done + item.errors + len(item.text)])
                 best = min(best, (distance, max(0, low + end - len(item.text))))
             if best[0] <= item.errors:
-                out.append((item_id, best[1], best[0]))
+                out.append((item_id, max(0, best[1] - (item.text[0] != " ")), best[0]))
         return sorted(out)
 
 
@@ -123,8 +120,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with column ``leaks``: the benchmark items (item_id, text) each text holds.
 
     An item is found if some part of the text is within 6 edits per 100 characters after
-    case, punctuation and spacing are evened out. Items under 40 characters must occur
-    without edits and as whole words. Null and empty texts hold none; so do
+    case, punctuation and spacing are evened out. Items under 17 characters thus allow no
+    edit, and under 40 a letter joined to either end is an edit too. Null and empty texts hold none; so do
     all texts if the benchmark is empty. Items without id or words are ignored; repeated ids
     with different texts are all searched.
     """
@@ -135,4 +132,4 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    return with_leaks(docs, benchmark).where(F.size("leaks") == 0).select(docs.columns)
+    return with_leaks(packed(docs, "text"), benchmark).where(F.size("leaks") == 0).select("row.*")

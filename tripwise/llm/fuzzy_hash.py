@@ -12,18 +12,19 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.llm.words import mix
-from tripwise.session import BROADCAST_ROW_LIMIT
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 REACH = 7             # bytes that decide on a border
 LEAST_SIZE = 4        # bytes per piece of the shortest texts
 MOST_PIECES = 96      # expected pieces at most; longer texts get longer pieces
-GROUP_ROWS = 2000     # neighbouring documents that are handled together
+GROUP_ROWS = 2000     # neighbouring documents that are handled together, until there are MOST_GROUPS
+MOST_GROUPS = 10_000
 
 _ODD = 0x9E3779B97F4A7C15
 _STEPS = np.array([pow(_ODD, k, 2**64) for k in range(REACH)], np.uint64)
@@ -123,14 +124,19 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     key = F.coalesce("doc_id", F.lit(-2**63))
-    size = docs.agg(F.count("*").alias("n"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).first()
-    width = max(1, ((size.hi or 0) - (size.lo or 0) + 1) * GROUP_ROWS // max(1, size.n))
-    group = F.coalesce(F.floor((F.col("doc_id") - F.lit(size.lo or 0)) / width), F.lit(-1)).cast("long")
+    # Ids may be dense numbers or hashes, so the groups' borders follow how the ids lie.
+    n = min(MOST_GROUPS, docs.count() // GROUP_ROWS + 1)
+    cuts = docs.agg(F.percentile_approx(key, [i / n for i in range(1, n)], 20 * n)).first()[0] if n > 1 else None
+    borders = np.unique(np.array(cuts or [], np.int64))
+
+    def number(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in ids:
+            yield pd.Series(np.searchsorted(borders, part.to_numpy()))
+    group = F.pandas_udf(number, "long")(key)
     # The first document of each group also closes the group before it.
     tops = docs.select(group.alias("group"), key.alias("k")).groupBy("group").agg(F.max("k").alias("k"))
     closes = tops.select("k", F.coalesce(F.lead("group").over(Window.orderBy("group")), F.min("group").over(Window.partitionBy())).alias("closes"))
-    if size.n // GROUP_ROWS < BROADCAST_ROW_LIMIT:
-        closes = F.broadcast(closes)
+    closes = F.broadcast(closes)  # one row per group
     rows = docs.withColumn("k", key).withColumn("group", group)
     both = (rows.join(closes, "k", "left")
             .withColumn("at", F.explode(F.when(F.col("closes").isNull(), F.array(F.struct(F.col("group").alias("group"), F.lit(False).alias("guest"))))

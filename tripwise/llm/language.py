@@ -27,7 +27,7 @@ AFFIXES = (1, 2, 3, 4)
 CHAIN = 64             # words that are labelled together
 SWITCH_EVERY = 16      # in training, runs of so many words from different languages alternate
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also fractions and small raised digits, which isalpha tells apart
 _MASK = np.uint64((1 << FEATURE_BITS) - 1)
 
 
@@ -162,7 +162,7 @@ def with_language(docs: DataFrame, model: Model | None) -> DataFrame:
                     mean = (total[first[1:]] - total[first[:-1]]) / np.maximum(1, np.diff(first))[:, None]
                     names += [shared.value.languages[k] for k in mean.argmax(axis=1)]
                     scores += np.clip(mean.max(axis=1), 0, 1).tolist()
-            lettered = [bool(names) and t is not None and _LETTER.search(t) is not None for t in texts]
+            lettered = [bool(names) and t is not None and any(m[0].isalpha() for m in _LETTER.finditer(t)) for t in texts]
             yield pd.DataFrame({"name": [names[i] if ok else "und" for i, ok in enumerate(lettered)],
                                 "share": [scores[i] if ok else 0.0 for i, ok in enumerate(lettered)]})
     return docs.withColumn("language", F.pandas_udf(run, "name string, share double")(F.col("text").cast("string")))

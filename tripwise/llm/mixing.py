@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwise.llm.work import packed, saved
+from tripwise.session import BROADCAST_ROW_LIMIT
+
 WEIGHTS = (5, 2, 1)   # of the sources in code point order, repeating
 MOST_PASSES = 3       # a source is never used more often
 STEPS = 4096          # key ranges whose sizes are summed before single documents are looked at
+_ROOT = 1 / 8         # the ranges are equally wide for this power of the keys: none gets many documents, whatever their weights
 
 
 def words(text: Column) -> Column:
@@ -60,8 +64,8 @@ def mix(docs: DataFrame) -> DataFrame:
     uniform = (F.xxhash64("doc_id", "text").bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
     measured = (docs.withColumn("size", size)
                 .withColumn("sample_key", F.pow(uniform, 1 / quality(F.col("text"), F.col("size")))))
-    narrow = measured.select("source", "size", "sample_key")
-    step = F.floor(F.col("sample_key") * STEPS).alias("step")
+    narrow = saved(measured.select("source", "size", "sample_key"), "mix-sizes")
+    step = F.floor(F.pow("sample_key", F.lit(_ROOT)) * STEPS).alias("step")
     steps = narrow.groupBy("source", step).agg(F.sum("size").alias("size"))
     budget = targets(steps.groupBy("source").agg(F.sum("size").alias("source_size"))) \
         .withColumn("passes", F.least(F.lit(MOST_PASSES), F.floor(F.coalesce(F.expr("target / nullif(source_size, 0)"), F.lit(0.0)) + 1e-12))) \
@@ -78,15 +82,17 @@ def mix(docs: DataFrame) -> DataFrame:
               .groupBy(F.col("e.source").alias("source"), "e.step", "before", "rest", "sample_key").agg(F.sum("d.size").alias("size")))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy(F.col("sample_key").desc()))
     least = (inside.withColumn("fits", F.col("before") + upto - F.col("size") / 2 <= F.col("rest"))
-             .groupBy("source").agg(F.coalesce(F.min(F.when(F.col("fits"), F.col("sample_key"))), (F.max("step") + 1) / STEPS).alias("least")))
+             .groupBy("source").agg(F.coalesce(F.min(F.when(F.col("fits"), F.col("sample_key"))), F.pow((F.max("step") + 1) / STEPS, F.lit(1 / _ROOT))).alias("least")))
     plan = (budget.alias("b").join(least.alias("l"), F.col("b.source").eqNullSafe(F.col("l.source")), "left")
             .select(F.col("b.source").alias("plan_source"), "source_size", "target", "passes", F.coalesce("least", F.lit(2.0)).alias("least")))
-    return (measured.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
+    # One row per source, and texts stay where they are unless there are very many sources.
+    plan = saved(plan, "mix-plan")
+    return (measured.join(F.broadcast(plan) if plan.count() <= BROADCAST_ROW_LIMIT else plan, F.col("source").eqNullSafe(F.col("plan_source")))
             .withColumn("copies", (F.col("passes") + (F.col("sample_key") >= F.col("least")).cast("int")).cast("int"))
             .drop("plan_source", "passes", "least", "sample_key"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    return (mix(docs).where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    taken = mix(packed(docs, "doc_id", "text", "source")).where("copies > 0")
+    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

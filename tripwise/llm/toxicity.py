@@ -13,9 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.llm.work import packed, saved
+
 TRAIN_ROWS = 4_000     # most labelled documents of either class that are fitted (chosen by a hash of their id)
 FEATURE_BITS = 20
 STEMS = (4, 5, 6)      # lengths of word beginnings
@@ -64,27 +67,32 @@ def features(words: set[str]) -> np.ndarray:
 
 
 def fit(texts: list[str], toxic: np.ndarray, epochs: int = 12, seed: int = 0) -> tuple[np.ndarray, float]:
-    """Weights and bias by adaptive gradient steps over small groups of rows.
-
-    Only slots whose rate differs between the classes in the rows take part, which leaves
-    the many words that occur once or everywhere without weight.
-    """
-    rows, other = [], []
-    for text in texts:
-        found = words_of(text)
-        rows.append(features(found))
-        other.append(None if (changed := swapped(found)) is None else features(changed))
-    _known.clear()
+    """Weights and bias from texts at hand."""
+    rows, other = zip(*map(both_versions, texts))
     toxic = np.asarray(toxic, float)
+    one, zero = (np.bincount(np.concatenate([r for r, y in zip(rows, toxic) if y == k]), minlength=1 << FEATURE_BITS) for k in (1, 0))
+    useful = telling(np.arange(1 << FEATURE_BITS), one, zero, toxic.sum(), len(toxic) - toxic.sum())
+    return descend([r[np.isin(r, useful)] for r in rows], [None if r is None else r[np.isin(r, useful)] for r in other], toxic, epochs, seed)
+
+
+def both_versions(text: str | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Features of the text and of its version with swapped identity terms (None without any)."""
+    found = words_of(text)
+    return features(found), None if (changed := swapped(found)) is None else features(changed)
+
+
+def telling(slots: np.ndarray, one: np.ndarray, zero: np.ndarray, n1: float, n0: float) -> np.ndarray:
+    """The slots whose rate differs between toxic and other rows, which leaves out the many words
+    that occur once or everywhere. ``one`` and ``zero`` count each slot's rows of either class."""
+    n1, n0 = max(1.0, n1), max(1.0, n0)
+    gap = np.abs(one / n1 - zero / n0) / np.sqrt((one + zero + 1) / (n1 + n0) * (1 / n1 + 1 / n0))
+    return slots[(gap > 4) & (one + zero >= 4)]
+
+
+def descend(rows: list[np.ndarray], other: list[np.ndarray | None], toxic: np.ndarray, epochs: int = 12, seed: int = 0) -> tuple[np.ndarray, float]:
+    """Weights and bias by adaptive gradient steps over single rows."""
     size, n1 = 1 << FEATURE_BITS, max(1.0, toxic.sum())
     n0 = max(1.0, len(toxic) - toxic.sum())
-    one, zero = np.zeros(size), np.zeros(size)
-    for r, y in zip(rows, toxic):
-        (one if y else zero)[r] += 1
-    gap = np.abs(one / n1 - zero / n0) / np.sqrt((one + zero + 1) / (n1 + n0) * (1 / n1 + 1 / n0))
-    useful = (gap > 4) & (one + zero >= 4)
-    rows = [r[useful[r]] for r in rows]
-    other = [None if r is None else r[useful[r]] for r in other]
     weight, bias = np.zeros(size), float(np.log(n1 / n0))
     power, power_b = np.full(size, 1e-8), 1e-8
     rng = np.random.default_rng(seed)
@@ -120,12 +128,39 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> tuple[n
              .where(F.crc32(F.col("key").cast("string")) % 5 != 0)
              .join(docs.select(F.col("doc_id").alias("key")).distinct(), "key", "left_semi").withColumn("h", F.xxhash64("key")))
     picked = known.where("label = 0").orderBy("h", "key").limit(rows).union(known.where("label <> 0").orderBy("h", "key").limit(rows))
-    both = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("key"))
-            .select("text", "label", "h").toPandas().sort_values(["h", "text"], kind="stable"))
-    if both.label.nunique() < 2:
-        share = (both.label.sum() + 1) / (len(both) + 2000)
+    # Texts stay in the tasks; the driver gets the few features that tell the classes apart.
+    sample = saved(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), F.col("doc_id") == F.col("key"))
+                   .select("label", "h", "text").mapInArrow(_versions, VERSIONS), "toxicity-sample")
+    n1, n0 = sample.agg(F.expr("count_if(label <> 0)"), F.expr("count_if(label = 0)")).first()
+    if not n1 or not n0:
+        share = (n1 + 1) / (n1 + n0 + 2000)
         return np.zeros(1 << FEATURE_BITS), float(np.log(share / (1 - share)))
-    return fit(both.text.tolist(), both.label.to_numpy())
+    counts = (sample.select("label", F.explode("slots").alias("slot")).groupBy("slot")
+              .agg(F.expr("count_if(label <> 0)").alias("one"), F.expr("count_if(label = 0)").alias("zero")).where("one + zero >= 4").toPandas())
+    useful = telling(*(counts[c].to_numpy() for c in ("slot", "one", "zero")), n1, n0)
+    kept = sample.mapInArrow(_only(np.sort(useful)), VERSIONS).toPandas()
+    kept = kept.assign(order=[(h, r.tobytes()) for h, r in zip(kept.h, kept.slots)]).sort_values("order")
+    return descend(kept.slots.tolist(), kept.other.tolist(), (kept.label.to_numpy() != 0).astype(float))
+
+
+VERSIONS = "label int, h long, slots array<int>, other array<int>"
+
+
+def _versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slots, other = zip(*(both_versions(t.as_py()) for t in batch.column("text"))) if batch.num_rows else ((), ())
+        lists = [pa.array(x, pa.list_(pa.int32())) for x in (slots, other)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=["label", "h", "slots", "other"])
+
+
+def _only(useful: np.ndarray):
+    """Leave only ``useful`` slots in the rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [pa.array([None if not r.is_valid else (x := r.values.to_numpy())[np.isin(x, useful)] for r in column], pa.list_(pa.int32()))
+                     for column in batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=batch.schema.names)
+    return run
 
 
 def scored(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
@@ -155,4 +190,4 @@ def scored(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``."""
-    return scored(docs, train(docs, labels)).where(F.col("toxicity_score") < limit).select(docs.columns)
+    return scored(packed(docs, "text"), train(docs, labels)).where(F.col("toxicity_score") < limit).select("row.*")
