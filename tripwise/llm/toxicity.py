@@ -138,9 +138,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> tuple[n
     counts = (sample.select("label", F.explode("slots").alias("slot")).groupBy("slot")
               .agg(F.expr("count_if(label <> 0)").alias("one"), F.expr("count_if(label = 0)").alias("zero")).where("one + zero >= 4").toPandas())
     useful = telling(*(counts[c].to_numpy() for c in ("slot", "one", "zero")), n1, n0)
-    kept = sample.mapInArrow(_only(np.sort(useful)), VERSIONS).toPandas()
-    kept = kept.assign(order=[(h, r.tobytes()) for h, r in zip(kept.h, kept.slots)]).sort_values("order")
-    return descend(kept.slots.tolist(), kept.other.tolist(), (kept.label.to_numpy() != 0).astype(float))
+    kept = sorted(sample.mapInArrow(_only(useful), VERSIONS).collect(), key=lambda r: (r.h, r.slots))
+    slots = lambda x: None if x is None else np.array(x, np.int32)
+    return descend([slots(r.slots) for r in kept], [slots(r.other) for r in kept], np.array([float(r.label != 0) for r in kept]))
 
 
 VERSIONS = "label int, h long, slots array<int>, other array<int>"
