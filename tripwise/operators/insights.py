@@ -10,6 +10,21 @@ from tripwise.operators.relational import top_n
 from tripwise.sources.tables import Tables
 
 
+def counted_stays(t: Tables, *booking_columns: str) -> DataFrame:
+    """Hotel stays of at least one night whose booking exists and is not canceled."""
+    return (t.hotel_bookings.where("check_out_date > check_in_date")
+            .select("booking_id", "hotel_id", "check_in_date", "check_out_date", "rate_per_night")
+            .join(t.bookings.where("booking_status <> 'canceled'").select("booking_id", *booking_columns), "booking_id",
+                  "inner" if booking_columns else "left_semi"))
+
+
+def nights_by_month(stays: DataFrame) -> DataFrame:
+    """``stays`` with one row per calendar month that each touches, and its nights there."""
+    return (stays.withColumn("month", F.explode(F.expr(
+        "sequence(trunc(check_in_date, 'MM'), date_sub(check_out_date, 1), interval 1 month)")))
+        .withColumn("nights", F.expr("datediff(least(check_out_date, add_months(month, 1)), greatest(check_in_date, month))")))
+
+
 def hotel_performance(t: Tables) -> DataFrame:
     """Room nights, revenue, average rate and occupancy per hotel and calendar month.
 
@@ -17,15 +32,9 @@ def hotel_performance(t: Tables) -> DataFrame:
     becomes one row per month it touches, not per night, and months are summed before the
     hotels are joined.
     """
-    stays = (t.hotel_bookings.where("check_out_date > check_in_date")
-             .select("booking_id", "hotel_id", "check_in_date", "check_out_date", "rate_per_night")
-             .join(t.bookings.where("booking_status <> 'canceled'").select("booking_id"), "booking_id", "left_semi"))
-    monthly = (stays.withColumn("month", F.explode(F.expr(
-        "sequence(trunc(check_in_date, 'MM'), date_sub(check_out_date, 1), interval 1 month)")))
-        .withColumn("nights", F.expr("datediff(least(check_out_date, add_months(month, 1)), greatest(check_in_date, month))"))
-        .groupBy("hotel_id", "month")
-        .agg(F.sum("nights").alias("room_nights"),
-             F.sum(F.col("nights") * F.col("rate_per_night")).cast("decimal(18,2)").alias("revenue")))
+    monthly = (nights_by_month(counted_stays(t)).groupBy("hotel_id", "month")
+               .agg(F.sum("nights").alias("room_nights"),
+                    F.sum(F.col("nights") * F.col("rate_per_night")).cast("decimal(18,2)").alias("revenue")))
     room_days = F.col("rooms_available") * F.dayofmonth(F.last_day("month"))
     return (monthly.join(t.hotels.select("hotel_id", "rooms_available"), "hotel_id")
             .select("hotel_id", "month", "room_nights", "revenue",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.operators import analytics, history, insights, neighbors, recommend, scoring
+from tripwise.operators import analytics, history, insights, neighbors, planning, recommend, scoring
 from tripwise.sources.tables import Tables
 
 
@@ -295,3 +295,11 @@ def booking_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.similar_destinations(_t(spark, data_dir))
+
+
+def room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.room_availability(_t(spark, data_dir))
+
+
+def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.search_demand(_t(spark, data_dir))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators import analytics, evaluate, history, maintenance, ml, quality, recommend
+from tripwise.operators import analytics, evaluate, history, maintenance, ml, planning, quality, recommend
 from tripwise.schema import ALL_TABLES, OPERATIONAL_TABLES
 from tripwise.session import new_run_id, work_dir
 from tripwise.sources import catalog, csv_io, store
@@ -51,6 +51,20 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_current(spark, root, "recommendations")
 
 
+def trip_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hotel and tours for every recommended destination of every user."""
+    root = job_dir(spark, "trip_offers", data_dir)
+    store.write_version({"offers": planning.trip_offers(Tables(spark, data_dir))}, root)
+    return store.read_current(spark, root, "offers")
+
+
+def hotel_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the live forecast, the test forecast and its errors; return both forecasts."""
+    root = job_dir(spark, "hotel_demand_forecast", data_dir)
+    store.write_version(planning.hotel_demand_forecast(Tables(spark, data_dir)), root)
+    return store.read_current(spark, root, "test").unionByName(store.read_current(spark, root, "live"))
+
+
 def recommend_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     root = job_dir(spark, "recommend_discover", data_dir)
