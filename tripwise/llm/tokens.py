@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,27 @@ _PIECE = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]++(?![^\s
                     r"| ?\S+|\s+(?!\S)|\s")
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 
+# Byte-level models write every byte as one character: itself if it can be seen, else the next one from 256 on.
+_SEEN = [b for b in range(256) if chr(b).isprintable() and b != 32]
+_AS_CHARACTER = {b: chr(b) for b in _SEEN} | {b: chr(256 + k) for k, b in enumerate(sorted(set(range(256)).difference(_SEEN)))}
+
+
+class _Known(dict):
+    """Ids of pieces, as bytes. A new run of letters goes to the model directly, which saves
+    half the time; anything else takes the tokenizer's whole way."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.of_letters = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.lstrip(" ").isalpha():
+            ids = [t.id for t in self.of_letters(piece.encode().decode("latin-1").translate(_AS_CHARACTER))]
+        else:
+            ids = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+        self[piece] = out = array("I", ids).tobytes()
+        return out
+
 
 class Encoder:
     """Encodes texts with a tokenizer, each distinct piece only once.
@@ -54,36 +76,19 @@ class Encoder:
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
         self.by_piece = before.get("type") == "ByteLevel" and before.get("use_regex", True) \
             and not before.get("add_prefix_space") and not parts.get("normalizer")
-        self.known: dict[str, bytes] = {}
-        self.line_end = self._whole("\n") if self.by_piece else []
+        self.known = _Known(self.tokenizer)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces together, a line each: an end of line is always a token of its own."""
-        lines = [p for p in pieces if not p.isspace()] if len(self.line_end) == 1 else []
-        for p in set(pieces).difference(lines):
-            self.known[p] = np.array(self._whole(p), "<u4").tobytes()
-        for k in range(0, len(lines), 1000):
-            group = lines[k:k + 1000]
-            ids = np.array(self._whole("\n".join(group) + "\n"), "<u4")
-            ends = np.flatnonzero(ids == self.line_end[0]) * 4
-            data, start = ids.tobytes(), 0
-            for p, end in zip(group, ends.tolist(), strict=True):
-                self.known[p] = data[start:end]
-                start = end + 4
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         whole = [not self.by_piece or any(s in t for s in self.special) or _ODD_SPACE.search(t) is not None for t in texts]
-        pieces = [[] if w else _PIECE.findall(t) for t, w in zip(texts, whole)]
-        self._learn(list(set().union(*pieces).difference(self.known)))
         get = self.known.__getitem__
-        return [np.array(self._whole(t), "<u4") if w else np.frombuffer(b"".join(map(get, p)), "<u4")
-                for t, w, p in zip(texts, whole, pieces)]
+        return [np.array(self._whole(t), "<u4") if w else np.frombuffer(b"".join(map(get, _PIECE.findall(t))), "<u4")
+                for t, w in zip(texts, whole)]
 
 
 _encoders: dict[int, Encoder] = {}
