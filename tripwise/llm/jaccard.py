@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType
 
 from tripwise.llm import words
 from tripwise.llm.components import components
-from tripwise.llm.work import saved, slices
+from tripwise.llm.work import Scratch, saved, slices
 
 PERCENT = 80           # least similarity that links two documents
 SKETCH_BITS = 21       # shingle counts are kept for 2**21 hash groups: 4 MB whatever the input
@@ -34,6 +34,7 @@ CHUNK_BITS = 17        # a task hands over its counts in pieces of this size
 MOST_MATCHES = 6       # longest prefix extension that is considered
 FILTER_BITS = 24       # size of the membership filter for sets to fetch: 2 MB whatever the input
 VERIFY_COST = 20.0     # price of verifying a candidate, in prefix entries read
+SLICE_BYTES = 500_000  # text that a task hashes at once; it holds several numbers per byte
 HOT_COUNT = 20_000     # a shingle counted more often is dealt out over several tasks
 
 
@@ -47,7 +48,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    for start, part in slices(column):
+    for start, part in slices(column, SLICE_BYTES):
         w = words.split(part)
         for i in range(len(part)):
             yield start + i, (words.shingles(w, i) if w.first[i + 1] > w.first[i] else np.zeros(0, np.uint64))
@@ -185,11 +186,12 @@ def _held(wanted):
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b, na, nb) whose whole sets reach the similarity."""
-    pairs = saved(pairs.select("a", "b", "na", "nb"), "candidates")
+    """The pairs (a, b) of ``pairs`` (a, b, na, nb) whose whole sets reach the similarity, as a saved table."""
+    scratch = Scratch()
+    pairs = scratch.saved(pairs.select("a", "b", "na", "nb"), "candidates")
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
     wanted = pairs.sparkSession.sparkContext.broadcast(_filter(ends))
-    sets = saved(docs.mapInArrow(_set_rows(wanted), "node long, items binary").dropDuplicates(["node"]), "sets")
+    sets = scratch.saved(docs.mapInArrow(_set_rows(wanted), "node long, items binary").dropDuplicates(["node"]), "sets")
 
     def only(side: str) -> DataFrame:
         # Sets that no pair needs are left out before they are shuffled.
@@ -199,8 +201,10 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     both = (pairs.join(only("b").select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
             .join(only("a").select(F.col("node").alias("a"), F.col("items").alias("x")), "a"))
     o = _overlap("x", "y")
-    return (both.select("a", "b", "na", "nb", o.alias("o"))
-            .where(f"100 * o >= {PERCENT} * (na + nb - o)").select("a", "b"))
+    links = saved(both.select("a", "b", "na", "nb", o.alias("o"))
+                  .where(f"100 * o >= {PERCENT} * (na + nb - o)").select("a", "b"), "links")
+    scratch.clear()
+    return links
 
 
 def _possible(pairs: DataFrame) -> DataFrame:
@@ -235,14 +239,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     listed = docs.mapInArrow(_prefixes(order, mean), "token long, node long, n int, matches int, slot int")
     by_token = Window.partitionBy("token", "slot").orderBy("node")
     # A prefix shingle that no other set holds can't link anything.
-    shared = saved(listed.withColumns({"before": F.lag("node").over(by_token), "after": F.lead("node").over(by_token)})
+    scratch = Scratch()
+    shared = scratch.saved(listed.withColumns({"before": F.lag("node").over(by_token), "after": F.lead("node").over(by_token)})
                    .where("slot > 0 or before <> node or after <> node")
                    .dropDuplicates(["token", "slot", "node"]).drop("before", "after", "slot"), "prefixes")
     entry = (shared.groupBy("node").agg(F.count("*").alias("kept"), F.first("n").alias("n"), F.first("matches").alias("matches"))
              .withColumn("prefix", F.expr(f"least(n, n - cast(ceil({PERCENT} * n / 100) as int) + matches)"))
              .withColumn("own", F.expr("greatest(prefix - kept, 0)")))
     nodes = saved(entry, "nodes")
-    index = saved(shared.select("token", "node").join(nodes, "node"), "index")
+    held = Scratch()
+    index = held.saved(shared.select("token", "node").join(nodes, "node"), "index")
+    scratch.clear()
 
     def side(name: str, node: str) -> list:
         return [F.col(f"{node}.node").alias(name), F.col(f"{node}.n").alias(f"n{name}"), F.col(f"{node}.matches").alias(f"m{name}"),
@@ -255,13 +262,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     typical = index.groupBy("token").agg(
         F.min(F.struct((F.col("own") / F.col("n")).alias("odd"), "node", "n", "matches", "prefix", "own")).alias("h"))
     hubs = index.alias("x").join(typical, "token").where("x.node <> h.node").select(*side("a", "x"), *side("b", "h"))
-    links = saved(_verified(_possible(counted(hubs)), docs), "links")
+    links = _verified(_possible(counted(hubs)), docs)
     joined = components(links)
 
     rooted = (index.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")))
     # Only shingles held by several components can add links, and only between those.
     open_tokens = rooted.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("token")
-    rest = saved(rooted.join(open_tokens, "token"), "open")
+    rest = scratch.saved(rooted.join(open_tokens, "token"), "open")
+    held.clear()
     roots = rest.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     across = (roots.alias("p").join(roots.alias("q"), "token").where("p.root < q.root")
               .where(f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.least + q.least)")
@@ -271,7 +279,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = (x.select("x.*", "rb").alias("x").join(rest.alias("y"), F.expr(
         f"x.token = y.token and x.rb = y.root and least(x.n, y.n) >= {need}"))
         .select(*side("a", "x"), *side("b", "y")))
-    more = saved(_verified(_possible(counted(pairs)), docs), "links")
+    more = _verified(_possible(counted(pairs)), docs)
+    scratch.clear()
     final = components(links.union(more))
 
     # Components are named by their smallest document, found on one row per set.

@@ -17,10 +17,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later plans start from files that every executor can read, so the work is
     done once and losing an executor never repeats it.
     """
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/llm/{name}-{new_run_id()}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch().saved(df, name)
+
+
+class Scratch:
+    """Saved tables that nothing needs once later ones are written; ``clear`` removes them."""
+
+    def __init__(self):
+        self.paths: list[tuple[SparkSession, str]] = []
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        spark = df.sparkSession
+        path = f"{work_dir(spark)}/llm/{name}-{new_run_id()}"
+        df.write.parquet(path)
+        self.paths.append((spark, path))
+        return spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        for spark, path in self.paths:
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(where, True)
+        self.paths.clear()
 
 
 def packed(docs: DataFrame, *columns: str) -> DataFrame:
