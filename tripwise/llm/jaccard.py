@@ -121,7 +121,7 @@ def _prefixes(shared, mean: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, done = shared.value, set()
         for batch in batches:
-            token, node, size, matches, slot = [], [], [], [], []
+            token, node, size, matches, slot, at = [], [], [], [], [], []
             for _, s in _sets(batch.column("text")):
                 if not len(s) or (k := _node(s)) in done:
                     continue
@@ -133,10 +133,11 @@ def _prefixes(shared, mean: float):
                 node.append(np.full(len(t), k))
                 size.append(np.full(len(t), len(s)))
                 matches.append(np.full(len(t), m))
+                at.append(np.arange(len(t)))
             if token:
                 yield pa.record_batch([pa.array(np.concatenate(x).astype(kind)) for x, kind in (
-                    (token, np.int64), (node, np.int64), (size, np.int32), (matches, np.int32), (slot, np.int32))],
-                    ["token", "node", "n", "matches", "slot"])
+                    (token, np.int64), (node, np.int64), (size, np.int32), (matches, np.int32), (slot, np.int32), (at, np.int32))],
+                    ["token", "node", "n", "matches", "slot", "at"])
     return run
 
 
@@ -219,6 +220,16 @@ def _possible(pairs: DataFrame) -> DataFrame:
         .where(f"shared >= greatest(least(ma, mb), {need} - greatest(na - prefix_a, nb - prefix_b))")
 
 
+def _reach(*sides: str) -> str:
+    """Most shingles that two sets can share, given one that both prefixes hold.
+
+    What they share before it stands in both prefixes, so each side has it among its
+    ``before`` indexed shingles. What they share after it lies in the rest of each set.
+    """
+    both = lambda c: f"least({', '.join(c.format(s) for s in sides)})"
+    return f"{both('{0}.before')} + {both('{0}.n - {0}.at')}"
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -236,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     counts = shingle_counts(measured)
     mean = float(counts.mean())
     order = spark.sparkContext.broadcast(np.minimum(counts, 2**32 - 1).astype(np.uint32))
-    listed = docs.mapInArrow(_prefixes(order, mean), "token long, node long, n int, matches int, slot int")
+    listed = docs.mapInArrow(_prefixes(order, mean), "token long, node long, n int, matches int, slot int, at int")
     by_token = Window.partitionBy("token", "slot").orderBy("node")
     # A prefix shingle that no other set holds can't link anything.
     scratch = Scratch()
@@ -248,7 +259,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .withColumn("own", F.expr("greatest(prefix - kept, 0)")))
     nodes = saved(entry, "nodes")
     held = Scratch()
-    index = held.saved(shared.select("token", "node").join(nodes, "node"), "index")
+    in_order = Window.partitionBy("node").orderBy("at")
+    index = held.saved(shared.select("token", "node", "at").join(nodes, "node")
+                       .withColumn("before", F.row_number().over(in_order) - 1), "index")
     scratch.clear()
 
     def side(name: str, node: str) -> list:
@@ -260,8 +273,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # The most typical holder of a shingle has the smallest share of prefix shingles to itself.
     typical = index.groupBy("token").agg(
-        F.min(F.struct((F.col("own") / F.col("n")).alias("odd"), "node", "n", "matches", "prefix", "own")).alias("h"))
-    hubs = index.alias("x").join(typical, "token").where("x.node <> h.node").select(*side("a", "x"), *side("b", "h"))
+        F.min(F.struct((F.col("own") / F.col("n")).alias("odd"), "node", "n", "matches", "prefix", "at", "before")).alias("h"))
+    need = f"ceil({PERCENT} * ({{0}}.n + {{1}}.n) / {100 + PERCENT})"
+    hubs = index.alias("x").join(typical, "token").where(f"x.node <> h.node and {_reach('x', 'h')} >= {need.format('x', 'h')}").select(*side("a", "x"), *side("b", "h"))
     links = _verified(_possible(counted(hubs)), docs)
     joined = components(links)
 
@@ -270,14 +284,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_tokens = rooted.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi").select("token")
     rest = scratch.saved(rooted.join(open_tokens, "token"), "open")
     held.clear()
-    roots = rest.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    roots = rest.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"),
+                                            F.max(F.expr("before + n - at")).alias("reach"))
     across = (roots.alias("p").join(roots.alias("q"), "token").where("p.root < q.root")
-              .where(f"{100 + PERCENT} * least(p.most, q.most) >= {PERCENT} * (p.least + q.least)")
+              .where(f"{100 + PERCENT} * least(p.most, q.most, p.reach, q.reach) >= {PERCENT} * (p.least + q.least)")
               .select("token", F.col("p.root").alias("ra"), F.col("q.root").alias("rb")))
     x = rest.alias("x").join(across, (F.col("x.token") == across["token"]) & (F.col("x.root") == across["ra"]))
-    need = f"ceil({PERCENT} * (x.n + y.n) / {100 + PERCENT})"
     pairs = (x.select("x.*", "rb").alias("x").join(rest.alias("y"), F.expr(
-        f"x.token = y.token and x.rb = y.root and least(x.n, y.n) >= {need}"))
+        f"x.token = y.token and x.rb = y.root and {_reach('x', 'y')} >= {need.format('x', 'y')}"))
         .select(*side("a", "x"), *side("b", "y")))
     more = _verified(_possible(counted(pairs)), docs)
     scratch.clear()
