@@ -29,6 +29,9 @@ from tripwise.sources.tables import Tables
 # to the same 6-place score, so ranked lists are read that far past the cut.
 TIE_MARGIN = 2e-6
 
+# Random scores are ranked in a band that holds this many times n places on average.
+RANDOM_BAND = 4
+
 
 def _targets(t: Tables, users: DataFrame | None) -> DataFrame:
     return t.user_ids() if users is None else users.select("user_id").distinct()
@@ -208,15 +211,34 @@ def recommend_cold_start(t: Tables, users: DataFrame | None = None, n: int = 20,
 
 
 def recommend_random(t: Tables, users: DataFrame | None = None, n: int = 10, lo: float = 0.5,
-                     hi: float = 0.98, seed: int = 42, candidates: DataFrame | None = None) -> DataFrame:
-    """Seeded uniform scores in [lo, hi] per (user, destination); top n per user."""
-    if candidates is None:
-        targets = _targets(t, users)
-        candidates = pair_with_catalog(targets, t["destinations"].select("destination_id"),
-                                       t.catalog_is_small)
-    c = candidates.withColumn("score", uniform(seed, lo, hi, "user_id", "destination_id"))
-    return top_n(c, "user_id", [F.desc("score"), F.asc("destination_id")], n).select(
-        "user_id", "rank", "destination_id", "score")
+                     hi: float = 0.98, seed: int = 42, candidates: DataFrame | None = None,
+                     seen: DataFrame | None = None) -> DataFrame:
+    """Seeded uniform scores in [lo, hi] per (user, destination); top n per user.
+
+    Pairs in ``seen`` take no part. Scores are uniform, so a user's top n nearly always lie in
+    a narrow band below ``hi``: only pairs in it are ranked. Users with fewer than n there
+    have all their pairs ranked. Given ``candidates`` are ranked as they are.
+    """
+    def ranked(pairs: DataFrame) -> DataFrame:
+        return top_n(pairs, "user_id", [F.desc("score"), F.asc("destination_id")], n).select(
+            "user_id", "rank", "destination_id", "score")
+
+    def scored(pairs: DataFrame, least: float | None = None) -> DataFrame:
+        c = pairs.withColumn("score", uniform(seed, lo, hi, "user_id", "destination_id"))
+        c = c if least is None else c.where(F.col("score") >= least)
+        return c if seen is None else c.join(seen, ["user_id", "destination_id"], "left_anti")
+
+    if candidates is not None:
+        return ranked(scored(candidates))
+    places = t["destinations"].select("destination_id")
+    paired = lambda of: pair_with_catalog(of, places, t.catalog_is_small)
+    targets, band = _targets(t, users), RANDOM_BAND * n / max(1, places.count())
+    if band >= 1:
+        return ranked(scored(paired(targets)))
+    high = scored(paired(targets), hi - band * (hi - lo))
+    enough = high.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n)
+    few = materialize(targets.join(enough, "user_id", "left_anti"))
+    return ranked(high.join(few, "user_id", "left_anti")).unionByName(ranked(scored(paired(few))))
 
 
 def blend_popularity(scores: DataFrame, t: Tables, threshold: float = 0.1, n: int = 20) -> DataFrame:
@@ -285,9 +307,7 @@ def recommend_collaborative(t: Tables, users: DataFrame | None = None, n: int =
 
     # Users with no positive raw at all: seeded uniform scores over their candidates.
     none = targets.join(got, "user_id", "left_anti")
-    cand = pair_with_catalog(none, cat_ids, t.catalog_is_small).join(excl, ["user_id", "destination_id"],
-                                                                     "left_anti")
-    rnd = recommend_random(t, None, n, 0.5, 0.98, seed, candidates=cand)
+    rnd = recommend_random(t, none, n, 0.5, 0.98, seed, seen=excl)
     cols = ["user_id", "rank", "destination_id", "score"]
     return best.select(*cols).unionByName(fill.select(*cols)).unionByName(rnd.select(*cols))
 
