@@ -95,3 +95,12 @@ def test_vectors_joined_from_sides_equal_vectors_of_pairs(spark, sf0001):
     want = ml.training_set(t).select("user_id", "destination_id", ml.encode(encoder).alias("want"), F.col("liked").alias("label"))
     both = got.join(want, ["user_id", "destination_id"])
     assert both.where("features = want and liked = label").count() == got.count() == want.count() > 0
+
+
+def test_encoder_of_pairs_equals_encoder_of_their_rows(spark, sf0001):
+    t = Tables(spark, sf0001)
+    want = ml.fit_encoder(ml.training_set(t).where(ml.split_column(42) == "train"))
+    got = ml.fit_pair_encoder(ml._labelled_users(t), t, 42)
+    assert got["slots"] == want["slots"]
+    for name, numbers in want["stats"].items():
+        assert got["stats"][name] == pytest.approx(numbers)
