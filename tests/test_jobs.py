@@ -15,6 +15,14 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def test_csv_files_stay_small_enough_for_one_reader(spark):
+    path = scratch()
+    csv_io.write_csv(spark.range(600_000).coalesce(1), path)
+    back = csv_io.read_csv(spark, path, "id long")
+    assert back.select(F.input_file_name()).distinct().count() == 2
+    assert back.distinct().count() == 600_000
+
+
 def test_csv_round_trip_with_awkward_text(spark):
     # Made-up rows with commas, quotes, line breaks, NaN, empty text and accents.
     rows = [(1, 'a, "quoted"\nline', float("nan"), ""), (2, None, 1.5, "Ñandú"), (2, None, 1.5, "Ñandú")]
