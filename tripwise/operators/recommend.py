@@ -19,9 +19,9 @@ from tripwise.functions.prefs import in_list, norm
 from tripwise.functions.rand import uniform
 from tripwise.operators.analytics import destination_popularity
 from tripwise.operators.history import (history_depth, user_taste, visited, visited_feedback)
-from tripwise.operators.neighbors import neighbors_by_shared_values, preference_value_items
+from tripwise.operators.neighbors import preference_value_items, shared_value_lists
 from tripwise.operators.relational import pair_with_catalog, top_n
-from tripwise.operators.scoring import best_hybrid, destination_affinity
+from tripwise.operators.scoring import best_hybrid, destination_affinity, neighbor_sums
 from tripwise.session import materialize
 from tripwise.sources.tables import Tables
 
@@ -277,18 +277,19 @@ def recommend_collaborative(t: Tables, users: DataFrame | None = None, n: int =
     all_seen = nv.where(F.col("_nv") >= total).select("user_id")
     excl = stays.join(all_seen, "user_id", "left_anti")
 
-    nb = neighbors_by_shared_values(t, 30, users=users)
-    aff = destination_affinity(t).select(F.col("user_id").alias("neighbor_id"), "destination_id",
-                                         "affinity_weighted")
-    raw = (nb.join(aff, "neighbor_id").groupBy("user_id", "destination_id")
-           .agg(F.sum(F.col("shared") * F.col("affinity_weighted")).alias("raw")))
-    raw = (raw.join(targets, "user_id", "left_semi")
-           .join(excl, ["user_id", "destination_id"], "left_anti").where(F.col("raw") > 0))
-    mx = F.max("raw").over(Window.partitionBy("user_id"))
+    # Weighted affinities are multiples of 0.1. Whole tenths add up exactly in any order, so scores round alike in every run.
+    ties = destination_affinity(t).withColumn("tenths", F.round(F.col("affinity_weighted") * 10))
+    sums = neighbor_sums(shared_value_lists(t, 30, users), ties, "tenths")
+    seen = excl.groupBy("user_id").agg(F.collect_list("destination_id").alias("seen"))
+    left = F.filter(F.map_entries("sums"), lambda x: (x["value"] > 0) & ~F.coalesce(F.array_contains("seen", x["key"]), F.lit(False)))
+    raw = sums.join(targets, "user_id", "left_semi").join(seen, "user_id", "left").select("user_id", left.alias("left"))
+    raw = raw.select("user_id", "left", F.array_max("left.value").alias("most"))
+    order = F.transform("left", lambda x: F.struct((-F.round(x["value"] / F.col("most"), 6)).alias("less"), x["key"].alias("destination_id")))
+    first = raw.select("user_id", F.posexplode(F.slice(F.sort_array(order), 1, n))).select(
+        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), "col.destination_id", (-F.col("col.less")).alias("score"))
     # Sums that round to 0 are ordered with all other zeros, by id.
-    pos = raw.withColumn("score", F.round(F.col("raw") / mx, 6)).where(F.col("score") > 0)
     # Read by the fill and fallback branches: computed once so all three agree.
-    best = materialize(top_n(pos, "user_id", [F.desc("score"), F.asc("destination_id")], n))
+    best = materialize(first.where(F.col("score") > 0))
 
     # Fill with zero-score candidates, smallest ids first.
     got = best.groupBy("user_id").agg(F.count(F.lit(1)).alias("_got"))
